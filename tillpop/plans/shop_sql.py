@@ -9,10 +9,10 @@ compare the results with the Spark jobs.
 # split at every comma, strict integers for quantity (32-bit) and customer (64-bit).
 SHOP_LINES_CTE = """
 WITH shop_split AS (
-    SELECT file_name, arrived_at, line, string_split(rtrim(line, ','), ',') AS f
+    SELECT file_name, line_no, arrived_at, line, string_split(rtrim(line, ','), ',') AS f
     FROM shop_log
 ), shop_lines AS (
-    SELECT file_name, arrived_at, line AS value, len(f) AS n_fields,
+    SELECT file_name, line_no, arrived_at, line AS value, len(f) AS n_fields,
            f[1] AS transaction_id, f[2] AS product_id, f[3] AS description,
            CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+')
                 THEN TRY_CAST(f[4] AS INTEGER) END AS quantity,
@@ -176,3 +176,25 @@ FROM (SELECT CAST(row_number() OVER (ORDER BY popularity DESC, product_id) AS IN
       FROM uk_popularity)
 WHERE position <= 10
 """
+
+# The typed log table: every line that can be typed, with its origin.
+LOG_INGEST_TABLE_SQL = SHOP_LINES_CTE + """
+SELECT file_name, line_no, arrived_at, transaction_id, product_id, description, quantity,
+       invoice_date, unit_price, customer_id, country
+FROM shop_lines WHERE n_fields >= 8 AND quantity IS NOT NULL
+"""
+
+# The table keyed by (file_name, line_no) holding each file's latest delivery.
+LOG_MERGE_LATEST_DELIVERY_SQL = SHOP_LINES_CTE + """,
+latest AS (SELECT file_name, max(arrived_at) AS arrived_at FROM shop_log GROUP BY file_name)
+SELECT DISTINCT l.file_name, l.line_no, l.arrived_at, transaction_id, product_id, description,
+       quantity, invoice_date, unit_price, customer_id, country
+FROM shop_lines l JOIN latest ON l.file_name = latest.file_name AND l.arrived_at = latest.arrived_at
+WHERE n_fields >= 8 AND quantity IS NOT NULL
+"""
+
+# The two counts: every line, and distinct product-customer pairs.
+LINE_AND_PAIR_COUNTS_SQL = SHOP_LINES_CTE + """
+SELECT (SELECT COUNT(*) FROM shop_log) AS row_count,
+       (SELECT COUNT(*) FROM shop_pairs) AS pair_count
+"""
