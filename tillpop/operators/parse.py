@@ -54,8 +54,7 @@ def classify_lines(lines: DataFrame, country: str = ALL_COUNTRIES,
     split = lines.select(*keep, F.col(value_col).alias("value"),
                          line_fields(F.col(value_col)).alias("_fields"))
     fields = F.col("_fields")
-    typed = split.select(
-        *keep, "value",
+    parsed = F.struct(
         F.size(fields).alias("_n"),
         field(fields, 1).alias("transaction_id"),
         field(fields, 2).alias("product_id"),
@@ -66,6 +65,11 @@ def classify_lines(lines: DataFrame, country: str = ALL_COUNTRIES,
         strict_long(field(fields, 7)).alias("customer_id"),
         field(fields, 8).alias("country"),
     )
+    # The typed fields come out of a one-element generator.  Catalyst never
+    # pushes a predicate on generated columns below the generator, so later
+    # filters (on the reason, the quantity, ...) read the parsed values
+    # instead of re-splitting the line once per predicate.
+    typed = split.select(*keep, "value", F.inline(F.array(parsed)))
     wants = (F.col("quantity") > 0) & country_matches(F.col("country"), country)
     reason = (F.when(F.col("_n") < FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
               .when(F.col("quantity").isNull(), F.lit(BAD_QUANTITY))
