@@ -40,8 +40,8 @@ def committed_versions(spark: SparkSession, base: str) -> list[str]:
         if status.isDirectory() and child.getName().startswith("v"):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, COMMIT_MARKER)
             if fs.exists(marker):
-                found.append(child.toString())
-    return sorted(found, key=lambda p: p.rsplit("/", 1)[-1])
+                found.append(f"{base.rstrip('/')}/{child.getName()}")
+    return sorted(found)
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
