@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpop import operators as ops
-from tillpop.plans.report import report_from_tally, write_report
+from tillpop.plans.report import report_from_tally, tally_keys, write_report
 from tillpop.session import job_dir
 from tillpop.sources.invoices import read_invoice_lines
 
@@ -73,7 +73,7 @@ def invoice_tally(invoice_lines: DataFrame) -> DataFrame:
     purchase = (F.col("quantity") > 0) & F.col("customer_id").isNotNull()
     keyed = invoice_lines.select(F.when(purchase, F.col("stock_code")).alias("product_id"),
                                  F.when(purchase, F.col("customer_id")).alias("customer_id"))
-    return keyed.groupBy("product_id", "customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    return tally_keys(keyed)
 
 
 def web_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
