@@ -41,11 +41,28 @@ def build_session(master: str | None = None, app_name: str = "tillpop",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    local_cores = _local_cores(master)
+    if local_cores:
+        # Folder listing runs as a Spark job with one task per folder, up to
+        # 10,000; on a single machine a task per core lists a log of many
+        # small delivery folders several times faster.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                                 str(local_cores))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+def _local_cores(master: str | None) -> int | None:
+    """Core count of a ``local[N]`` / ``local[*]`` master, else None."""
+    if not master or not master.startswith("local"):
+        return None
+    inner = master[len("local"):].strip("[]").split(",")[0]
+    if inner in ("", "*"):
+        return os.cpu_count() or 1
+    return int(inner) if inner.isdigit() else None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

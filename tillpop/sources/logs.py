@@ -7,8 +7,9 @@ quotes, and both would change which lines exist and how they split.
 The same log is also kept as a table (``shop_log``: file_name, line_no,
 arrived_at, line), one row per physical line of each delivery.  A log folder
 written by :func:`delivery_files_frame` plus ``DataFrame.write`` holds one text
-file per delivery, laid out as ``file_name=<name>/landing=<arrival>_<copy>/``,
-so readers can prune by file name without opening any file.
+file per delivery in one folder level, ``delivery=<file name>@<arrival>_<copy>/``,
+so readers can prune by file name without opening any file, and listing the
+log costs one directory per delivery.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LOG_FOLDER_SCHEMA = "value STRING, file_name STRING, landing STRING"
+LOG_FOLDER_SCHEMA = "value STRING, delivery STRING"
+DELIVERY_SEPARATOR = "@"
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -60,12 +62,14 @@ def load_partitioned(spark: SparkSession, paths: str | Sequence[str],
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a log folder laid out by delivery: value, file_name, landing.
+    """Read a log folder laid out by delivery: value, file_name, delivery.
 
-    ``file_name`` and ``landing`` come from the folder names, so filters on
-    them prune whole files before any byte is read.
+    ``file_name`` comes from the folder name, so filters on it prune whole
+    files before any byte is read.
     """
-    return spark.read.schema(LOG_FOLDER_SCHEMA).text(folder)
+    lines = spark.read.schema(LOG_FOLDER_SCHEMA).text(folder)
+    file_name = F.regexp_extract("delivery", r"^(.*)" + DELIVERY_SEPARATOR + r"[^@]*$", 1)
+    return lines.select("value", file_name.alias("file_name"), "delivery")
 
 
 def read_shop_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,17 +88,17 @@ def delivery_files_frame(shop_log: DataFrame) -> DataFrame:
     A delivery is (file_name, arrived_at).  A delivery landed twice has every
     line twice with the same line number; the copies become separate files,
     told apart by a copy number.  The result is hash-partitioned by delivery
-    and sorted by line number, so ``write.partitionBy("file_name", "landing")
-    .text(folder)`` writes each delivery as one file with its lines in order.
-    Columns: value, file_name, landing.
+    and sorted by line number, so ``write.partitionBy("delivery").text(folder)``
+    writes each delivery as one file with its lines in order.
+    Columns: value, delivery.
     """
     copy = F.row_number().over(
         Window.partitionBy("file_name", "arrived_at", "line_no").orderBy("line"))
-    landing = F.concat(F.date_format("arrived_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-                       F.lit("_"), copy.cast("string"))
+    delivery = F.concat(F.col("file_name"), F.lit(DELIVERY_SEPARATOR),
+                        F.date_format("arrived_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+                        F.lit("_"), copy.cast("string"))
     return (shop_log
-            .select("file_name", "line_no", F.col("line").alias("value"),
-                    landing.alias("landing"))
-            .repartition("file_name", "landing")
-            .sortWithinPartitions("file_name", "landing", "line_no")
-            .select("value", "file_name", "landing"))
+            .select("line_no", F.col("line").alias("value"), delivery.alias("delivery"))
+            .repartition("delivery")
+            .sortWithinPartitions("delivery", "line_no")
+            .select("value", "delivery"))
