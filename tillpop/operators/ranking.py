@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpop.session import checkpointed
+
 # Largest H answered by a bounded top-H (rows kept per task); above it the
 # table is sorted and numbered instead.
 TOP_H_IN_MEMORY_MAX = 100_000
@@ -37,9 +39,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     The sorted frame is checkpointed to the shared checkpoint folder first, so
     both uses see the same partitioning even if a task is re-run.
     """
-    ordered = (df.orderBy(*order)
-               .withColumn("_rid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = checkpointed(df.orderBy(*order)
+                           .withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
     local = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillpop import operators as ops
 from tillpop.plans.report import report_from_tally, tally_keys, write_report
-from tillpop.session import job_dir
+from tillpop.session import checkpointed, job_dir
 from tillpop.sources.invoices import read_invoice_lines
 
 TOP_H = 10
@@ -108,6 +108,6 @@ def web_report(spark: SparkSession, tables_dir: str, h: int = TOP_H,
     shared folder) and returned from a checkpoint.
     """
     tally = invoice_tally(read_invoice_lines(spark, tables_dir))
-    report = report_from_tally(spark, tally, h).checkpoint(eager=True)
+    report = checkpointed(report_from_tally(spark, tally, h))
     write_report(report, out_base or job_dir(spark, "invoice_report", "report"))
     return report

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -91,3 +91,14 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder (not created)."""
     return os.path.join(shared_dir(spark), "tillpop", *parts)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The result is read back from reliable storage, so a lost executor does
+    not force the work that produced it to run again, and every later use sees
+    the same rows even where the producing plan is not deterministic.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
