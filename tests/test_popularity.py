@@ -126,3 +126,17 @@ def test_approximate_counts_on_small_groups(spark):
     assert abs(est["b"] - 2000) <= 0.05 * 2000
     total = ops.pair_count_approx(buys).first()["pair_count"]
     assert abs(total - 2003) <= 0.02 * 2003
+
+
+def test_monthly_popularity_and_customer_reach(spark):
+    # Made-up lines: one customer in two months, a malformed invoice time.
+    lines = spark.createDataFrame([
+        ("1,P,d,1,2024-01-05 10:00,1,7,Italy",), ("2,P,d,1,2024-01-20 11:00,1,7,Italy",),
+        ("3,P,d,1,2024-02-01 09:00,1,7,Italy",), ("4,P,d,1,2024-02-03 09:00,1,8,Italy",),
+        ("5,Q,d,1,yesterday,1,8,Italy",), ("6,Q,d,-1,2024-02-03 09:00,1,9,Italy",),
+    ], "value STRING")
+    tx = ops.parse_transactions(lines)
+    monthly = sorted(map(tuple, ops.popularity_by_month(tx).collect()))
+    assert monthly == [("2024-01", "P", 1), ("2024-02", "P", 2)]
+    reach = dict(map(tuple, ops.customer_reach(ops.distinct_pairs(ops.purchases(tx))).collect()))
+    assert reach == {7: 1, 8: 2}

@@ -10,6 +10,7 @@ from tillpop.operators.parse import (
 from tillpop.operators.filters import filter_country, filter_positive_quantity, purchases
 from tillpop.operators.aggregates import (
     country_purchases,
+    customer_reach,
     distinct_pairs,
     pair_count,
     pair_count_approx,
@@ -18,6 +19,7 @@ from tillpop.operators.aggregates import (
     popularity_approx,
     popularity_by_country,
     popularity_by_country_approx,
+    popularity_by_month,
     popularity_two_phase,
     rejected_counts,
     row_count,
@@ -33,9 +35,9 @@ from tillpop.operators.ranking import (
 __all__ = [
     "ALL_COUNTRIES", "TRANSACTION_COLUMNS", "classify_lines", "parse_transactions",
     "rejected_rows", "filter_country", "filter_positive_quantity", "purchases",
-    "country_purchases", "distinct_pairs", "pair_count", "pair_count_approx",
+    "country_purchases", "customer_reach", "distinct_pairs", "pair_count", "pair_count_approx",
     "pair_count_by_country", "popularity", "popularity_approx", "popularity_by_country",
-    "popularity_by_country_approx", "popularity_two_phase", "rejected_counts",
+    "popularity_by_country_approx", "popularity_by_month", "popularity_two_phase", "rejected_counts",
     "row_count", "row_count_by_file", "list_products", "number_rows", "top_products",
     "top_products_by_country",
 ]

@@ -123,3 +123,35 @@ def rejected_counts(shop_log: DataFrame, country: str = "all") -> DataFrame:
     return (classified.where(F.col("reason").isNotNull())
             .groupBy("file_name", "arrived_at", "reason")
             .agg(F.count(F.lit(1)).alias("lines")))
+
+
+# Calendar month at the start of the invoice time field, e.g. '2023-01' of
+# '2023-01-04 10:36'.
+INVOICE_MONTH_PATTERN = r"^([0-9]{4}-[0-9]{2})-[0-9]{2}"
+
+
+def popularity_by_month(transactions: DataFrame) -> DataFrame:
+    """Distinct customers per (invoice month, product), for popularity trends.
+
+    The month is read from the start of the invoice time field; purchases
+    whose invoice time has no recognisable date are left out here (they still
+    count in :func:`popularity`).  Distinct (month, product, customer) triples
+    are shuffled on all three columns, then counted with partial aggregation.
+    """
+    month = F.regexp_extract("invoice_date", INVOICE_MONTH_PATTERN, 1)
+    triples = (transactions
+               .where((F.col("quantity") > 0) & F.col("customer_id").isNotNull())
+               .select(month.alias("month"), "product_id", "customer_id")
+               .where(F.col("month") != "")
+               .distinct())
+    return triples.groupBy("month", "product_id").agg(F.count(F.lit(1)).alias("popularity"))
+
+
+def customer_reach(pairs: DataFrame) -> DataFrame:
+    """Distinct products bought per customer: the mirror image of popularity.
+
+    A wholesaler buying most of the range shows up at the top.  The count
+    per customer is partially aggregated on every task before its shuffle,
+    so a customer present in a third of all pairs costs one row per task.
+    """
+    return pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products"))

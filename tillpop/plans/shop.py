@@ -147,3 +147,13 @@ def approx_pair_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_country_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated popularity of every product in every country."""
     return ops.popularity_by_country_approx(_country_purchases(spark, tables_dir))
+
+
+def monthly_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per product per invoice month."""
+    return ops.popularity_by_month(transactions(spark, tables_dir))
+
+
+def customer_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct products bought per customer."""
+    return ops.customer_reach(pairs(spark, tables_dir))

@@ -198,3 +198,18 @@ LINE_AND_PAIR_COUNTS_SQL = SHOP_LINES_CTE + """
 SELECT (SELECT COUNT(*) FROM shop_log) AS row_count,
        (SELECT COUNT(*) FROM shop_pairs) AS pair_count
 """
+
+# Distinct customers per product per invoice month (months read from the invoice time).
+POPULARITY_BY_MONTH_SQL = SHOP_LINES_CTE + """
+SELECT month, product_id, COUNT(DISTINCT customer_id) AS popularity FROM (
+    SELECT regexp_extract(invoice_date, '^([0-9]{4}-[0-9]{2})-[0-9]{2}', 1) AS month,
+           product_id, customer_id
+    FROM shop_transactions WHERE quantity > 0 AND customer_id IS NOT NULL)
+WHERE month <> ''
+GROUP BY month, product_id
+"""
+
+# Distinct products bought per customer.
+CUSTOMER_REACH_SQL = SHOP_LINES_CTE + """
+SELECT customer_id, COUNT(*) AS products FROM shop_pairs GROUP BY customer_id
+"""
