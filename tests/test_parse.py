@@ -47,7 +47,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("line,expected", CASES)
-def test_single_line_verdicts(spark, line, expected):
+def test_single_line_outcomes(spark, line, expected):
     lines = spark.createDataFrame([(line,)], "value STRING")
     row = classify_lines(lines, "Italy").first()
     if isinstance(expected, tuple):

@@ -9,7 +9,7 @@ from tillpop.operators.parse import ALL_COUNTRIES, country_matches
 
 
 def filter_positive_quantity(transactions: DataFrame) -> DataFrame:
-    """Transactions with quantity above zero.  Each row is judged alone: a
+    """Transactions with quantity above zero.  Each row is tested alone: a
     return does not cancel an earlier purchase."""
     return transactions.where(F.col("quantity") > 0)
 

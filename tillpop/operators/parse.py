@@ -1,6 +1,6 @@
 """Parsing and validation of raw till lines.
 
-Every line gets a verdict.  The first matching reason wins:
+Every line gets a rejection reason or none.  The first matching reason wins:
 
 * ``too_few_fields`` - fewer than eight fields once trailing commas are gone
   (blank lines included);

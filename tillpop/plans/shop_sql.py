@@ -21,7 +21,7 @@ WITH shop_split AS (
                 THEN TRY_CAST(f[7] AS BIGINT) END AS customer_id,
            f[8] AS country
     FROM shop_split
-), shop_verdicts AS (
+), shop_reasons AS (
     SELECT *,
            CASE WHEN n_fields < 8 THEN 'too_few_fields'
                 WHEN quantity IS NULL THEN 'bad_quantity'
@@ -48,7 +48,7 @@ WITH shop_split AS (
 PARSE_TRANSACTIONS_SQL = SHOP_LINES_CTE + "SELECT * FROM shop_transactions"
 
 REJECTED_ROWS_SQL = SHOP_LINES_CTE + """
-SELECT value, reason FROM shop_verdicts WHERE reason IS NOT NULL
+SELECT value, reason FROM shop_reasons WHERE reason IS NOT NULL
 """
 
 FILTER_POSITIVE_QUANTITY_SQL = SHOP_LINES_CTE + """
@@ -101,7 +101,7 @@ FROM shop_purchases GROUP BY country
 
 REJECTED_COUNTS_SQL = SHOP_LINES_CTE + """
 SELECT file_name, arrived_at, reason, COUNT(*) AS lines
-FROM shop_verdicts WHERE reason IS NOT NULL
+FROM shop_reasons WHERE reason IS NOT NULL
 GROUP BY file_name, arrived_at, reason
 """
 
