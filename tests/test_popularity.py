@@ -140,3 +140,23 @@ def test_monthly_popularity_and_customer_reach(spark):
     assert monthly == [("2024-01", "P", 1), ("2024-02", "P", 2)]
     reach = dict(map(tuple, ops.customer_reach(ops.distinct_pairs(ops.purchases(tx))).collect()))
     assert reach == {7: 1, 8: 2}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["p", "q", "R"]), st.integers(-2, 3),
+                               st.integers(1, 6), st.sampled_from(["Italy", "France", " Italy"])),
+                     max_size=40))
+def test_country_popularity_never_exceeds_all(spark, rows):
+    lines = spark.createDataFrame(
+        [(f"1,{p},d,{q},t,u,{c},{country}",) for p, q, c, country in rows], "value STRING")
+    everywhere = dict(map(tuple, _popularity(lines, "all").collect()))
+    for country in ["Italy", "France", " Italy"]:
+        for product, value in _popularity(lines, country).collect():
+            assert value <= everywhere[product]
+
+
+@pytest.mark.parametrize("k", [1, 5])
+def test_report_does_not_depend_on_partitions(golden_lines, k):
+    from tillpop.plans.report import popularity_report
+    base = sorted(map(tuple, popularity_report(golden_lines, 0).collect()))
+    assert sorted(map(tuple, popularity_report(golden_lines.repartition(k), 0).collect())) == base
