@@ -72,11 +72,11 @@ def shared_dir(spark: SparkSession) -> str:
     setting is an error: a machine-local folder would not survive the loss of
     that machine, and executors could not see it.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
