@@ -8,14 +8,16 @@ from tillpop.streaming.popularity import (
     report_from_stream_tally,
     top_from_tally,
     read_landing_stream,
+    read_stream_popularity,
     run_ingest_stream,
     run_invoice_popularity_stream,
+    run_popularity_stream,
     run_quarantine_stream,
     run_tally_stream,
 )
 
 __all__ = [
     "LANDING_SCHEMA", "counts_from_tally", "popularity_from_tally", "publish_versions",
-    "report_from_stream_tally", "top_from_tally", "read_landing_stream", "run_ingest_stream",
-    "run_invoice_popularity_stream", "run_quarantine_stream", "run_tally_stream",
+    "report_from_stream_tally", "top_from_tally", "read_landing_stream", "read_stream_popularity", "run_ingest_stream",
+    "run_invoice_popularity_stream", "run_popularity_stream", "run_quarantine_stream", "run_tally_stream",
 ]
