@@ -92,7 +92,9 @@ def test_large_h_uses_distributed_numbering(spark, monkeypatch):
     got = [(r["product_id"], r["popularity"]) for r in ops.top_products(pop, 250).collect()]
     assert got == expected[:250]
     numbered = ops.number_rows(pop, ranking.ranking_order()).collect()
-    assert [r["position"] for r in numbered] == list(range(1, 301))
+    assert sorted(r["position"] for r in numbered) == list(range(1, 301))
+    by_position = sorted(numbered, key=lambda r: r["position"])
+    assert [(r["product_id"], r["popularity"]) for r in by_position] == expected
 
 
 def test_by_country_and_law_against_single_country(golden_lines):

@@ -31,7 +31,7 @@ def ranking_order() -> list[Column]:
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Append ``name`` = 1..n in ``order``, without a single-partition window.
+    """Append ``name`` = 1..n (BIGINT) in ``order``, without a single-partition window.
 
     The frame is range-partitioned and sorted, each row gets its partition
     index and its index within the partition, and a tiny table of partition
@@ -49,8 +49,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
     numbered = (ordered.withColumn("_part", part)
                 .join(F.broadcast(offsets), "_part")
-                .withColumn(name, (F.col("_offset") + local + 1).cast("int")))
-    return numbered.drop("_rid", "_part", "_offset").orderBy(name)
+                .withColumn(name, F.col("_offset") + local + 1))
+    return numbered.drop("_rid", "_part", "_offset")
 
 
 def top_products(popularity: DataFrame, h: int = 10) -> DataFrame:
@@ -64,7 +64,8 @@ def top_products(popularity: DataFrame, h: int = 10) -> DataFrame:
         return top.select(position.alias("position"), "product_id", "popularity")
     numbered = number_rows(columns, ranking_order())
     return (numbered.where(F.col("position") <= h)
-            .select("position", "product_id", "popularity"))
+            .select(F.col("position").cast("int").alias("position"), "product_id", "popularity")
+            .orderBy("position"))
 
 
 def list_products(popularity: DataFrame) -> DataFrame:
