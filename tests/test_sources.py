@@ -67,3 +67,35 @@ def test_load_partitioned_rejects_bad_k(spark, scratch, k):
     _write(f"{scratch}/log.csv", "a\n")
     with pytest.raises(ValueError):
         load_partitioned(spark, scratch, k)
+
+
+def test_log_folder_round_trip(spark, scratch):
+    import datetime as dt
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from tillpop.sources import delivery_files_frame, read_log_folder
+
+    t0 = dt.datetime(2024, 1, 1, 9, 0, 0)
+    # Made-up deliveries: a.csv delivered twice, b.csv landed twice at the same
+    # time (identical rows), a blank line and a repeated line.
+    rows = [("feeds/d1/a.csv", i + 1, t0, line) for i, line in enumerate(["x,1", "", "x,1"])]
+    rows += [("feeds/d1/a.csv", i + 1, t0 + dt.timedelta(days=2), line)
+             for i, line in enumerate(["y,2", "y,3"])]
+    rows += [("feeds/d2/b@c.csv", i + 1, t0, line) for i, line in enumerate(["z,1", "z,2"])] * 2
+    shop = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, "
+                                       "line STRING")
+    folder = f"{scratch}/log"
+    delivery_files_frame(shop).write.partitionBy("delivery").text(folder)
+    files = glob.glob(f"{folder}/delivery=*/*.txt")
+    assert len(files) == 4
+    contents = sorted(open(f).read().splitlines() for f in files)
+    assert contents == [["x,1", "", "x,1"], ["y,2", "y,3"], ["z,1", "z,2"], ["z,1", "z,2"]]
+    back = read_log_folder(spark, folder)
+    assert sorted((r["file_name"], r["value"]) for r in back.collect()) == \
+        sorted((f, line) for f, _, _, line in rows)
+    pruned = back.where(F.col("file_name").startswith("feeds/d2/"))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    assert pruned.count() == 4
