@@ -6,6 +6,7 @@ from tillpop.streaming.popularity import (
     popularity_from_tally,
     fold_tally,
     publish_summary,
+    read_summary,
     report_from_stream_tally,
     top_from_tally,
     read_landing_stream,
@@ -18,7 +19,7 @@ from tillpop.streaming.popularity import (
 )
 
 __all__ = [
-    "LANDING_SCHEMA", "counts_from_tally", "popularity_from_tally", "fold_tally", "publish_summary",
+    "LANDING_SCHEMA", "counts_from_tally", "popularity_from_tally", "fold_tally", "publish_summary", "read_summary",
     "report_from_stream_tally", "top_from_tally", "read_landing_stream", "read_stream_popularity", "run_ingest_stream",
     "run_invoice_popularity_stream", "run_popularity_stream", "run_quarantine_stream", "run_tally_stream",
 ]
