@@ -27,8 +27,13 @@ from pyspark.sql import functions as F
 from tillpop.llm.components import connected_components
 from tillpop.session import checkpointed
 
-#: Cells of each partition; one of them may differ.
-CELLS = 3
+#: Cells of each partition; one of them may differ.  More cells tell sets apart better but cost
+#: more signatures.
+CELLS = 2
+#: Signatures end in so many zero bits, which shuffle files store for next to nothing.
+SPARE_BITS = 16
+#: Up to so many candidate ids (some 40 MB) are sent to the texts; beyond, texts are shuffled.
+SENT_IDS = 500_000
 #: Of so many partitions one may be too sparse to tell documents apart.
 SPARSE = 64
 
@@ -123,7 +128,9 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
             # smallest n-grams: this many must hold one of those that both have.
             prefix = len(grams) - -(-len(grams) * percent // 100) + 1
             found.append(_mix(grams[:prefix] + np.uint64(band * int(_C2) % 2**64)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    if not found:
+        return np.zeros(0, np.uint64)
+    return np.unique(np.concatenate(found) >> np.uint64(SPARE_BITS)) << np.uint64(SPARE_BITS)
 
 
 _TRAITS = "struct<size:bigint,band:int,parities:array<bigint>,parities_next:array<bigint>>"
@@ -244,11 +251,15 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80,
     known = checkpointed(texts.mapInPandas(
         measure, f"doc_id {id_type}, text_key long, n_shingles long, key long, traits {_TRAITS}"))
     groups = checkpointed(_candidate_groups(texts, words_each, percent))
-    wanted = (known.join(groups.select("key").distinct(), "key")
+    wanted = checkpointed(known.join(groups.select("key").distinct(), "key")
               .groupBy("key").agg(F.min(F.struct("doc_id", "text_key", "traits")).alias("one"))
               .select("key", "one.*"))
-    candidates = checkpointed(texts.join(wanted, ["doc_id", "text_key"])
-                              .dropDuplicates(["key"]).select("key", "traits", "text"))
+    ids = wanted.select("doc_id", "text_key")
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
+    candidates = checkpointed(texts.join(ids, ["doc_id", "text_key"], "left_semi")
+                              .dropDuplicates(["doc_id", "text_key"])
+                              .join(wanted, ["doc_id", "text_key"]).select("key", "traits", "text"))
     parts = _link_groups(groups, candidates, words_each, percent)
     placed = (known.join(parts, known["key"] == parts["node"], "left")
               .withColumn("part", F.coalesce("component", "key")))
