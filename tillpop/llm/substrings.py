@@ -1,6 +1,6 @@
 """Removal of long byte strings that occur more than once anywhere in a corpus.
 
-Every stretch of ``LENGTH`` bytes holds an anchor: its smallest 16-byte hash, which lies at the
+Every stretch of ``LENGTH`` bytes holds an anchor: its 48-byte string of the smallest hash, which lies at the
 same place in every copy.  The stretches around one anchor form a segment.  Segments that
 occur twice as a whole are repeated throughout.  Others can only repeat in part, and only
 where their anchor recurs: those meet in shards, each of which builds a suffix array by
@@ -26,7 +26,8 @@ LENGTH = 200
 BLOCK_BYTES = 3_000_000
 SHARD_SEGMENTS = 8_000
 
-_GRAM = 16
+#: Anchors are strings of so many bytes, long enough to recur in copied text only.
+_GRAM = 48
 _C1, _C2, _C3 = (np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -49,7 +50,10 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     if count < 1:
         return (np.zeros(0, np.int64),) * 3
     eights = _eights(data)
-    grams = _mix(eights[:-8] * _C1 ^ _mix(eights[8:]))
+    size = len(data) - _GRAM + 1
+    grams = np.zeros(size, dtype=np.uint64)
+    for offset in range(0, _GRAM, 8):
+        grams = _mix(grams * _C1 + eights[offset:offset + size])
     # The smallest hash of each stretch, the first of equals, by running minima of blocks.
     width = length - _GRAM + 1
     places = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
