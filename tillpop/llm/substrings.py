@@ -71,9 +71,11 @@ def segments(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
 def suffix_order(data: bytes) -> np.ndarray:
     """The suffix array: positions sorted by all that follows, doubling the compared length."""
     padded = data + bytes(8)
-    _, rank = np.unique(_eights(padded, ">")[:len(data)], return_inverse=True)
-    order = np.argsort(rank, kind="stable")
-    rank = np.searchsorted(rank[order], rank)  # a group's rank is the place of its first suffix
+    first = _eights(padded, ">")[:len(data)]
+    order = np.argsort(first)
+    new = np.r_[True, first[order[1:]] != first[order[:-1]]]
+    rank = np.empty(len(data), dtype=np.int64)  # a group's rank is the place of its first suffix
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
     known = 8
     while known < len(data):
         # Only groups of equal suffixes are sorted further, by what follows the known part.
@@ -88,7 +90,7 @@ def suffix_order(data: bytes) -> np.ndarray:
         after = suffixes + known
         next_rank = np.where(after < len(data), rank[np.minimum(after, len(data) - 1)] + 1, 0)
         group = rank[suffixes]
-        again = np.lexsort((next_rank, group))
+        again = np.argsort(group * (len(data) + 1) + next_rank)
         suffixes, group, next_rank = suffixes[again], group[again], next_rank[again]
         order[places] = suffixes
         new = np.r_[True, (group[1:] != group[:-1]) | (next_rank[1:] != next_rank[:-1])]
