@@ -33,3 +33,12 @@ def test_main_prints_report(spark, scratch, capsys):
         "Top 2 Products and their Popularities",
         "Product: 10 Popularity: 3;", "Product: 9 Popularity: 2;"]
     assert main(["3", "2", "all"], spark=spark) == 2
+
+
+def test_main_prints_long_reports_whole_and_reads_several_paths(spark, scratch, capsys):
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.csv", "w") as handle:
+            handle.writelines(f"1,{name}{i:03d},d,1,2024-01-01,1,7,Italy\n" for i in range(50))
+    code = main(["2", "100", "all", f"{scratch}/a.csv,{scratch}/b.csv", "--out", f"{scratch}/out"], spark=spark)
+    printed = capsys.readouterr().out.splitlines()
+    assert code == 0 and len(printed) == 103 and printed[0] == "Number of rows = 100"

@@ -83,14 +83,14 @@ def test_top_h_is_prefix_of_top_h_plus_one(spark, pairs, h):
     assert large[:len(small)] == small
 
 
-def test_large_h_uses_distributed_numbering(spark, monkeypatch):
+def test_top_and_distributed_ranking_agree(spark):
     # Made-up popularity table with many ties, numbered through the sorted path.
     rows = [(f"p{i:03d}", (i * 7) % 5 + 1) for i in range(300)]
     pop = spark.createDataFrame(rows, "product_id STRING, popularity BIGINT").repartition(7)
     expected = sorted(rows, key=lambda r: (-r[1], r[0].encode()))
-    monkeypatch.setattr(ranking, "TOP_H_IN_MEMORY_MAX", 5)
-    got = [(r["product_id"], r["popularity"]) for r in ops.top_products(pop, 250).collect()]
-    assert got == expected[:250]
+    for top in (ops.top_products, ranking.rank_products):
+        got = [(r["product_id"], r["popularity"]) for r in top(pop, 250).collect()]
+        assert got == expected[:250]
     numbered = ops.number_rows(pop, ranking.ranking_order()).collect()
     assert sorted(r["position"] for r in numbered) == list(range(1, 301))
     by_position = sorted(numbered, key=lambda r: r["position"])
@@ -138,8 +138,10 @@ def test_monthly_popularity_and_customer_reach(spark):
         ("5,Q,d,1,yesterday,1,8,Italy",), ("6,Q,d,-1,2024-02-03 09:00,1,9,Italy",),
     ], "value STRING")
     tx = ops.parse_transactions(lines)
-    monthly = sorted(map(tuple, ops.popularity_by_month(tx).collect()))
-    assert monthly == [("2024-01", "P", 1), ("2024-02", "P", 2)]
+    monthly = set(map(tuple, ops.popularity_by_month(tx).collect()))
+    assert monthly == {("2024-01", "P", 1), ("2024-02", "P", 2), (None, "Q", 1)}
+    loyal = set(map(tuple, ops.repeat_customers(tx).collect()))
+    assert loyal == {("P", 2, 1), ("Q", 1, 0)}
     reach = dict(map(tuple, ops.customer_reach(ops.distinct_pairs(ops.purchases(tx))).collect()))
     assert reach == {7: 1, 8: 2}
 

@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--out", help="output folder (default: below spark.checkpoint.dir)")
     parser.add_argument("--fail-fast", action="store_true",
                         help="end with an error, writing nothing, if any line is rejected")
-    parser.add_argument("--show", type=int, default=50, help="report lines to print")
+    parser.add_argument("--show", type=int, help="print at most so many report lines (default: all)")
     options = parser.parse_args(argv)
     try:
         k, h, country, path = parse_request(options.request)
@@ -67,19 +67,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(error, file=sys.stderr)
         return 2
     spark = spark or build_session()
-    lines = load_partitioned(spark, path, k)
+    lines = load_partitioned(spark, [p for p in path.split(",") if p], k, cache=False)
     try:
         run = run_report(lines, options.out or job_dir(spark, "report"), h=h, country=country,
                          fail_fast=options.fail_fast)
     except RejectedLinesError as error:
         print(error, file=sys.stderr)
         return 1
-    finally:
-        lines.unpersist()
     shown = 0
     ordered = run.report.orderBy("section", "position", "product_id").select("line")
     for row in ordered.toLocalIterator():
-        if shown >= options.show:
+        if options.show is not None and shown >= options.show:
             break
         print(row["line"])
         shown += 1

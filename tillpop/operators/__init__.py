@@ -20,6 +20,7 @@ from tillpop.operators.aggregates import (
     popularity_by_country,
     popularity_by_country_approx,
     popularity_by_month,
+    repeat_customers,
     popularity_two_phase,
     rejected_counts,
     row_count,
@@ -37,7 +38,7 @@ __all__ = [
     "rejected_rows", "filter_country", "filter_positive_quantity", "purchases",
     "country_purchases", "customer_reach", "distinct_pairs", "pair_count", "pair_count_approx",
     "pair_count_by_country", "popularity", "popularity_approx", "popularity_by_country",
-    "popularity_by_country_approx", "popularity_by_month", "popularity_two_phase", "rejected_counts",
+    "popularity_by_country_approx", "popularity_by_month", "repeat_customers", "popularity_two_phase", "rejected_counts",
     "row_count", "row_count_by_file", "list_products", "number_rows", "top_products",
     "top_products_by_country",
 ]

@@ -134,15 +134,13 @@ def popularity_by_month(transactions: DataFrame) -> DataFrame:
     """Distinct customers per (invoice month, product), for popularity trends.
 
     The month is read from the start of the invoice time field; purchases
-    whose invoice time has no recognisable date are left out here (they still
-    count in :func:`popularity`).  Distinct (month, product, customer) triples
+    whose invoice time has no recognisable date count under a NULL month.  Distinct (month, product, customer) triples
     are shuffled on all three columns, then counted with partial aggregation.
     """
-    month = F.regexp_extract("invoice_date", INVOICE_MONTH_PATTERN, 1)
+    month = F.nullif(F.regexp_extract("invoice_date", INVOICE_MONTH_PATTERN, 1), F.lit(""))
     triples = (transactions
                .where((F.col("quantity") > 0) & F.col("customer_id").isNotNull())
                .select(month.alias("month"), "product_id", "customer_id")
-               .where(F.col("month") != "")
                .distinct())
     return triples.groupBy("month", "product_id").agg(F.count(F.lit(1)).alias("popularity"))
 
@@ -155,3 +153,18 @@ def customer_reach(pairs: DataFrame) -> DataFrame:
     so a customer present in a third of all pairs costs one row per task.
     """
     return pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products"))
+
+
+def repeat_customers(transactions: DataFrame) -> DataFrame:
+    """Popularity per product beside the customers who came back for it.
+
+    A repeat customer bought the product on at least two different invoices.  Whether the
+    invoices of a (product, customer) pair differ shows in the smallest and the largest of
+    them, so every task reduces its lines to one row per pair before the shuffle.
+    """
+    pairs = (transactions
+             .where((F.col("quantity") > 0) & F.col("customer_id").isNotNull())
+             .groupBy("product_id", "customer_id")
+             .agg((F.min("transaction_id") != F.max("transaction_id")).alias("again")))
+    return pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"),
+                                           F.count_if("again").alias("repeat_customers"))

@@ -29,6 +29,8 @@ ALL_COUNTRIES = "all"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_QUANTITY = "bad_quantity"
 BAD_CUSTOMER_ID = "bad_customer_id"
+# A line rejected for one of these cannot become a typed row; one with a bad customer can.
+UNTYPABLE_REASONS = (TOO_FEW_FIELDS, BAD_QUANTITY)
 
 TRANSACTION_COLUMNS = [
     "transaction_id", "product_id", "description", "quantity",

@@ -3,11 +3,10 @@
 Ranking order is popularity descending, then product id ascending.  Spark
 compares strings by their UTF-8 bytes, so '10' < '100' < '9' < 'B2' < 'a1'.
 
-For moderate H the top rows come from ``orderBy(...).limit(H)``, which Spark
-runs as a per-task top-H followed by a merge of at most H rows per task (no
-full sort).  For very large H, holding H rows per task would not fit, so the
-whole table is range-sorted and numbered in a distributed way
-(:func:`number_rows`).
+:func:`top_products` takes the top rows from ``orderBy(...).limit(H)``, which
+Spark runs as a per-task top-H followed by a merge of at most H rows per task
+(no full sort).  Where H rows do not fit into a task, :func:`rank_products`
+range-sorts the whole table and numbers it in a distributed way.
 """
 
 from __future__ import annotations
@@ -19,10 +18,6 @@ from pyspark.sql import functions as F
 
 from tillpop.session import checkpointed
 
-# Largest H answered by a bounded top-H (rows kept per task); above it the
-# table is sorted and numbered instead.
-TOP_H_IN_MEMORY_MAX = 100_000
-
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -53,17 +48,30 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     return numbered.drop("_rid", "_part", "_offset")
 
 
-def top_products(popularity: DataFrame, h: int = 10) -> DataFrame:
-    """The ``h`` most popular products: position (1..n), product_id, popularity."""
+def _checked_top(h: int) -> int:
     if isinstance(h, bool) or not isinstance(h, int) or h < 1:
         raise ValueError(f"h must be a positive integer, got {h!r}")
-    columns = popularity.select("product_id", "popularity")
-    if h <= TOP_H_IN_MEMORY_MAX:
-        top = columns.orderBy(*ranking_order()).limit(h)
-        position = F.row_number().over(Window.orderBy(*ranking_order())).cast("int")
-        return top.select(position.alias("position"), "product_id", "popularity")
-    numbered = number_rows(columns, ranking_order())
-    return (numbered.where(F.col("position") <= h)
+    return h
+
+
+def top_products(popularity: DataFrame, h: int = 10) -> DataFrame:
+    """The ``h`` most popular products: position (1..n), product_id, popularity.
+
+    Lazy, whatever ``h``; every task holds up to ``h`` rows.
+    """
+    top = (popularity.select("product_id", "popularity")
+           .orderBy(*ranking_order()).limit(_checked_top(h)))
+    position = F.row_number().over(Window.orderBy(*ranking_order())).cast("int")
+    return top.select(position.alias("position"), "product_id", "popularity")
+
+
+def rank_products(popularity: DataFrame, h: int) -> DataFrame:
+    """The same rows as :func:`top_products` for an ``h`` of any size.
+
+    Sorts and numbers all products at once, in the shared checkpoint folder.
+    """
+    numbered = number_rows(popularity.select("product_id", "popularity"), ranking_order())
+    return (numbered.where(F.col("position") <= _checked_top(h))
             .select(F.col("position").cast("int").alias("position"), "product_id", "popularity")
             .orderBy("position"))
 

@@ -157,3 +157,8 @@ def monthly_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct products bought per customer."""
     return ops.customer_reach(pairs(spark, tables_dir))
+
+
+def product_repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popularity and repeat customers of every product."""
+    return ops.repeat_customers(transactions(spark, tables_dir))

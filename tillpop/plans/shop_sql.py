@@ -202,10 +202,9 @@ SELECT (SELECT COUNT(*) FROM shop_log) AS row_count,
 # Distinct customers per product per invoice month (months read from the invoice time).
 POPULARITY_BY_MONTH_SQL = SHOP_LINES_CTE + """
 SELECT month, product_id, COUNT(DISTINCT customer_id) AS popularity FROM (
-    SELECT regexp_extract(invoice_date, '^([0-9]{4}-[0-9]{2})-[0-9]{2}', 1) AS month,
+    SELECT nullif(regexp_extract(invoice_date, '^([0-9]{4}-[0-9]{2})-[0-9]{2}', 1), '') AS month,
            product_id, customer_id
     FROM shop_transactions WHERE quantity > 0 AND customer_id IS NOT NULL)
-WHERE month <> ''
 GROUP BY month, product_id
 """
 
@@ -213,3 +212,12 @@ GROUP BY month, product_id
 CUSTOMER_REACH_SQL = SHOP_LINES_CTE + """
 SELECT customer_id, COUNT(*) AS products FROM shop_pairs GROUP BY customer_id
 """
+
+# Customers per product who bought it on at least two invoices, beside its popularity.
+REPEAT_CUSTOMERS_SQL = SHOP_LINES_CTE + """
+SELECT product_id, COUNT(*) AS popularity, COUNT(*) FILTER (invoices > 1) AS repeat_customers
+FROM (SELECT product_id, customer_id, COUNT(DISTINCT transaction_id) AS invoices
+      FROM shop_transactions WHERE quantity > 0 AND customer_id IS NOT NULL
+      GROUP BY product_id, customer_id)
+GROUP BY product_id
+"""
