@@ -200,25 +200,25 @@ def _link_groups(groups: DataFrame, texts: DataFrame, words_each: int, percent:
     spark = groups.sparkSession
     tried = links = spark.createDataFrame([], "a long, b long")
     parts = spark.createDataFrame([], "node long, component long")
-    groups = checkpointed(groups.join(texts.select("key", "traits"), "key"))
+    traits = lambda side: texts.select(F.col("key").alias(side), F.col("traits").alias(f"traits_{side}"))
     largest = groups.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
     pivots, group = 1, Window.partitionBy("grp")
     while largest > 1:
         placed = (groups.join(parts, groups["key"] == parts["node"], "left")
                   .withColumn("part", F.coalesce("component", "key"))
                   .withColumn("apart", F.min("part").over(group) != F.max("part").over(group))
-                  .where("apart").select("grp", "key", "part", "traits"))
+                  .where("apart").select("grp", "key", "part"))
         chosen = (placed.withColumn("rank", F.row_number().over(group.orderBy("key")))
                   .where(F.col("rank") <= pivots)
-                  .select("grp", F.col("key").alias("pivot"), F.col("part").alias("pivot_part"),
-                          F.col("traits").alias("pivot_traits")))
+                  .select("grp", F.col("key").alias("pivot"), F.col("part").alias("pivot_part")))
         pairs = checkpointed(
-            placed.join(chosen, (placed["grp"] == chosen["grp"]) & (F.col("part") != F.col("pivot_part"))
-                        & _may_link("traits", "pivot_traits", percent))
+            placed.join(chosen, "grp").where("part != pivot_part")
             .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b"))
             .distinct().join(tried, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
-            links = checkpointed(links.unionByName(_verified(pairs, texts, words_each, percent)))
+            likely = (pairs.join(traits("a"), "a").join(traits("b"), "b")
+                      .where(_may_link("traits_a", "traits_b", percent)).select("a", "b"))
+            links = checkpointed(links.unionByName(_verified(likely, texts, words_each, percent)))
             tried = tried.unionByName(pairs)
             parts = connected_components(links)
         if pivots >= largest:
