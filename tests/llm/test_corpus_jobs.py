@@ -73,6 +73,14 @@ def test_similar_documents_against_all_pairs(spark):
     assert similar.keep_one_of_similar(docs.limit(0)).count() == 0
 
 
+def test_similar_documents_link_through_one_without_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (3, " ".join(["x"] * 7 + words[7:])), (4, " ".join(words[:-7] + ["y"] * 7))]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in similar.similar_documents(docs, 4, 85).collect()}
+    assert got == {(None, 3), (3, 3), (4, 3)}
+
+
 def test_repeated_strings_against_all_windows(spark, monkeypatch):
     rng = random.Random(5)
     some = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))

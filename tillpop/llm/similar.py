@@ -32,8 +32,8 @@ from tillpop.session import checkpointed
 CELLS = 2
 #: Signatures end in so many zero bits, which shuffle files store for next to nothing.
 SPARE_BITS = 16
-#: Up to so many candidate ids (some 40 MB) are sent to the texts; beyond, texts are shuffled.
-SENT_IDS = 500_000
+#: Up to so many candidates or pairs (some 40 MB) are sent to the texts; beyond, texts are shuffled.
+SENT_ROWS = 500_000
 #: Of so many partitions one may be too sparse to tell documents apart.
 SPARSE = 64
 
@@ -165,8 +165,16 @@ def _candidate_groups(texts: DataFrame, words_each: int, percent: int) -> DataFr
             .select("grp", "key").distinct())
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """Checkpointed ``rows``, marked to be sent to the other side of a join if they are few."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose texts reach the similarity."""
+    """The pairs (a, b) of set keys whose texts reach the similarity.
+
+    The text of ``b`` moves to that of ``a``; no other texts are shuffled.
+    """
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_key, last = None, None
         for batch in batches:
@@ -179,8 +187,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int)
                 keep.append(100 * both >= percent * (len(last) + len(other) - both))
             yield batch.loc[keep, ["a", "b"]]
 
+    pairs = _sent(checkpointed(pairs))
     side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
+    firsts = side("a").join(pairs, "a", "left_semi")
+    return (side("b").join(pairs, "b").join(firsts, "a").select("a", "b", "text_a", "text_b")
             .mapInPandas(verify, "a long, b long"))
 
 
@@ -195,12 +205,16 @@ def _may_link(one: str, other: str, percent: int) -> Column:
             & (differ * (100 + percent) <= (size(one) + size(other)) * (100 - percent)))
 
 
-def _link_groups(groups: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """(node, component) over the keys of all groups that have a link."""
+def _link_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, words_each: int, percent: int
+                 ) -> DataFrame:
+    """(node, component) over the keys of all groups that have a link.
+
+    ``sets`` has (key, traits) and ``texts`` (key, text) of every key.
+    """
     spark = groups.sparkSession
     tried = links = spark.createDataFrame([], "a long, b long")
     parts = spark.createDataFrame([], "node long, component long")
-    traits = lambda side: texts.select(F.col("key").alias(side), F.col("traits").alias(f"traits_{side}"))
+    traits = lambda side: sets.select(F.col("key").alias(side), F.col("traits").alias(f"traits_{side}"))
     largest = groups.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
     pivots, group = 1, Window.partitionBy("grp")
     while largest > 1:
@@ -252,15 +266,18 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80,
         measure, f"doc_id {id_type}, text_key long, n_shingles long, key long, traits {_TRAITS}"))
     groups = checkpointed(_candidate_groups(texts, words_each, percent))
     wanted = checkpointed(known.join(groups.select("key").distinct(), "key")
-              .groupBy("key").agg(F.min(F.struct("doc_id", "text_key", "traits")).alias("one"))
-              .select("key", "one.*"))
-    ids = wanted.select("doc_id", "text_key")
-    if ids.count() <= SENT_IDS:
-        ids = F.broadcast(ids)
-    candidates = checkpointed(texts.join(ids, ["doc_id", "text_key"], "left_semi")
-                              .dropDuplicates(["doc_id", "text_key"])
-                              .join(wanted, ["doc_id", "text_key"]).select("key", "traits", "text"))
-    parts = _link_groups(groups, candidates, words_each, percent)
+                          .groupBy("key", "doc_id", "text_key")
+                          .agg(F.first("traits").alias("traits"), F.count("*").alias("rows"))
+                          .groupBy("key").agg(F.min_by(F.struct("doc_id", "text_key", "traits", "rows"),
+                                                       F.struct("doc_id", "text_key")).alias("one"))
+                          .select("key", "one.*"))
+    ones = _sent(wanted.select("key", F.col("doc_id").alias("one_id"), F.col("text_key").alias("one_text")))
+    candidates = texts.join(ones, F.col("doc_id").eqNullSafe(F.col("one_id"))
+                            & (F.col("text_key") == F.col("one_text")))
+    if not wanted.where("rows > 1").isEmpty():  # the whole row occurs again
+        candidates = candidates.dropDuplicates(["key"])
+    parts = _link_groups(groups, wanted.select("key", "traits"),
+                         checkpointed(candidates.select("key", "text")), words_each, percent)
     placed = (known.join(parts, known["key"] == parts["node"], "left")
               .withColumn("part", F.coalesce("component", "key")))
     least = (placed.where("n_shingles > 0").groupBy("part")
