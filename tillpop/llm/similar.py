@@ -91,7 +91,7 @@ def parities(grams: np.ndarray, band: int, percent: int) -> np.ndarray:
     An n-gram that stands in one of two sets only changes one bit, so sets differ in at
     least as many n-grams as in bits.
     """
-    bits = 64 * (_most_different(band, percent) // 16 + 1)
+    bits = 64 * (_most_different(band, percent) // 8 + 1)
     odd = np.bincount((_mix(grams + _C2) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -187,7 +187,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int)
                 keep.append(100 * both >= percent * (len(last) + len(other) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    pairs = _sent(checkpointed(pairs))
+    pairs = _sent(pairs)
     side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
     firsts = side("a").join(pairs, "a", "left_semi")
     return (side("b").join(pairs, "b").join(firsts, "a").select("a", "b", "text_a", "text_b")
@@ -225,14 +225,14 @@ def _link_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, words_eac
         chosen = (placed.withColumn("rank", F.row_number().over(group.orderBy("key")))
                   .where(F.col("rank") <= pivots)
                   .select("grp", F.col("key").alias("pivot"), F.col("part").alias("pivot_part")))
+        # Unlike members of a large group are told apart within the join, before they become rows.
         pairs = checkpointed(
-            placed.join(chosen, "grp").where("part != pivot_part")
+            placed.join(traits("key"), "key").join(chosen.join(traits("pivot"), "pivot"), "grp")
+            .where((F.col("part") != F.col("pivot_part")) & _may_link("traits_key", "traits_pivot", percent))
             .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b"))
             .distinct().join(tried, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
-            likely = (pairs.join(traits("a"), "a").join(traits("b"), "b")
-                      .where(_may_link("traits_a", "traits_b", percent)).select("a", "b"))
-            links = checkpointed(links.unionByName(_verified(likely, texts, words_each, percent)))
+            links = checkpointed(links.unionByName(_verified(pairs, texts, words_each, percent)))
             tried = tried.unionByName(pairs)
             parts = connected_components(links)
         if pivots >= largest:
