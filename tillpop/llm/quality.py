@@ -3,8 +3,9 @@
 A line found in many different documents of one host is a menu, a notice or a footer.
 Such lines are removed, and a document that loses most of its words with them is
 rejected.  Copies of one document must not turn its own lines into boilerplate, so
-documents are told apart by a fingerprint that copies and near copies share: the
-smallest hash of their 16-byte strings.
+copies and near copies count as one document.  They are told from documents that only
+share a notice, even a long one, by sketches: many independent minimum hashes of their
+16-byte strings, of which two texts share about as many as they share strings.
 """
 
 from __future__ import annotations
@@ -17,12 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpop.llm.components import connected_components
 from tillpop.session import checkpointed
 
 #: A line may stand in so many different documents of a host.
 MAX_DOCUMENTS = 20
-#: A line counts as recurring only if at least this share of the documents holding it differ.
-MIN_DIFFERENT = 0.5
+#: Minimum hashes in a sketch, one byte each.
+SKETCH = 128
+#: Texts are near copies if at least this share of their sketches agrees.
+ALIKE = 0.75
+#: Sketches are compared if they agree in one of these runs of ``BAND`` bytes.
+BANDS, BAND = 16, 4
 #: A document keeps its place if at least this share of its words is left.
 MIN_LEFT = 0.5
 MIN_WORDS = 50
@@ -31,8 +37,9 @@ MAX_REPEATED = 0.5
 _SYMBOLS = "#*$%&|<>"
 #: A-Z as a-z and every digit as 0.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", b"abcdefghijklmnopqrstuvwxyz000000000")
+_FACTORS = np.random.default_rng(0).integers(0, 2**31, (SKETCH, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PROFILE = ("doc_id {id}, text_key long, host string, n_words long, word_chars long, "
-            "n_symbols long, n_dup_lines long, n_repeat_words long, fingerprint long, "
+            "n_symbols long, n_dup_lines long, n_repeat_words long, sketch binary, "
             "lines array<long>, line_words array<int>")
 
 
@@ -61,16 +68,21 @@ def repeated_words(codes: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def fingerprint(data: bytes) -> int:
-    """The smallest hash of the 16-byte strings in ``data`` (of all of it if it is shorter)."""
+def sketch(data: bytes) -> bytes:
+    """A byte of each of ``SKETCH`` minimum hashes of the 16-byte strings (of all if it is shorter)."""
     if len(data) < 24:
-        return _hash(data)
-    smallest = []
-    for offset in range(8):
-        part = np.frombuffer(data, "<u8", count=(len(data) - offset) // 8, offset=offset)
-        mixed = (part[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ part[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        smallest.append((mixed ^ mixed >> np.uint64(29)) * np.uint64(0x165667B19E3779F9))
-    return int(min(m.min() for m in smallest)) - 2**63
+        hashes = np.array([xxhash.xxh32_intdigest(data)], dtype=np.uint32)
+    else:
+        found = []
+        for offset in range(8):
+            part = np.frombuffer(data, "<u8", count=(len(data) - offset) // 8, offset=offset)
+            mixed = (part[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ part[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+            found.append((mixed ^ mixed >> np.uint64(29)) * np.uint64(0x165667B19E3779F9) >> np.uint64(32))
+        hashes = np.concatenate(found).astype(np.uint32)
+    least = np.full(SKETCH, 2**32 - 1, dtype=np.uint32)
+    for start in range(0, len(hashes), 4096):  # bounds the memory that a long text takes
+        np.minimum(least, (_FACTORS * hashes[start:start + 4096]).min(axis=1), out=least)
+    return least.astype(np.uint8).tobytes()
 
 
 def _profile(text: str) -> tuple:
@@ -81,19 +93,19 @@ def _profile(text: str) -> tuple:
     with_words = [line for line, words_in in zip(data.split(b"\n"), plain) if words_in]
     return (len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")),
             sum(map(text.count, _SYMBOLS)), len(with_words) - len(set(with_words)),
-            repeated_words(codes), fingerprint(data), [_hash(line) if line else 0 for line in plain],
+            repeated_words(codes), sketch(data), [_hash(line) if line else 0 for line in plain],
             [line.count(b" ") + 1 if line else 0 for line in plain])
 
 
 def profile_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       host_col: str = "source") -> DataFrame:
-    """Counts, fingerprint and line hashes per row; far smaller than the texts.
+    """Counts, sketch and line hashes per row; far smaller than the texts.
 
     Words are separated by ASCII white space.  Lines are hashed with A-Z in lower case,
     every digit as 0 and white space as single spaces; a line without words has hash 0.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-             "fingerprint", "lines", "line_words"]
+             "sketch", "lines", "line_words"]
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,16 +120,41 @@ def profile_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .mapInPandas(profile, _PROFILE.format(id=id_type)))
 
 
+def near_copies(sketches: DataFrame) -> DataFrame:
+    """(node, component) of the distinct ``sketches`` (node, sketch) that have near copies.
+
+    All sketches that agree in a band are compared with one of them, so large groups of copies
+    need few comparisons, and unlike texts do not link up one by one.
+    """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[side]), np.uint8).reshape(-1, SKETCH)
+                          for side in ("sketch_a", "sketch_b"))
+            yield batch.loc[(one == other).mean(axis=1) >= ALIKE, ["a", "b"]]
+
+    bands = sketches.select("node", F.explode(F.array(*(
+        F.xxhash64(F.lit(i), F.substring("sketch", i * BAND + 1, BAND)) for i in range(BANDS)))).alias("band"))
+    firsts = (bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last"))
+              .where("a != last").select("band", "a"))
+    pairs = bands.join(firsts, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    side = lambda name: sketches.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    return connected_components(pairs.join(side("a"), "a").join(side("b"), "b")
+                                .select("a", "b", "sketch_a", "sketch_b").mapInPandas(compare, "a long, b long"))
+
+
 def recurring_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(host, line, documents): the lines above the limits."""
-    return (profiles.select("host", "fingerprint", F.explode(F.array_distinct("lines")).alias("line"))
-            .where("line != 0")
-            .groupBy("host", "line", "fingerprint").agg(F.count("*").alias("copies"))
-            .groupBy("host", "line").agg(F.count("*").alias("documents"),
-                                         F.sum("copies").alias("copies"))
-            .where((F.col("documents") > max_documents)
-                   & (F.col("documents") >= MIN_DIFFERENT * F.col("copies")))
-            .select("host", "line", "documents"))
+    """(host, line, documents): the lines above the limit; near copies are one document."""
+    node = F.xxhash64("sketch").alias("node")
+    held = (profiles.select("host", node, F.explode(F.array_distinct("lines")).alias("line"))
+            .where("line != 0").distinct())
+    often = held.groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count")
+    held = checkpointed(held.join(often, ["host", "line"]))
+    sketches = checkpointed(profiles.select(node, "sketch").join(held.select("node").distinct(), "node", "left_semi")
+                            .dropDuplicates(["node"]))
+    return (held.join(near_copies(sketches).withColumnRenamed("node", "copy"), F.col("node") == F.col("copy"), "left")
+            .select("host", "line", F.coalesce("component", "node").alias("document")).distinct()
+            .groupBy("host", "line").agg(F.count("*").alias("documents"))
+            .where(F.col("documents") > max_documents))
 
 
 def judge_documents(docs: DataFrame, **columns: str) -> DataFrame:
