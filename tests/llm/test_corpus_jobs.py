@@ -81,6 +81,18 @@ def test_similar_documents_link_through_one_without_id(spark):
     assert got == {(None, 3), (3, 3), (4, 3)}
 
 
+def test_one_row_of_each_group_stays_when_rows_repeat(spark):
+    text = lambda name, changed=0: " ".join(["x"] * changed + [f"{name}{i}" for i in range(changed, 100)])
+    rows = [(1, text("a")), (2, text("a", 5)), (3, text("b")), (3, text("c")), (4, text("c", 5)), (5, text("d")),
+            (1, text("d", 5)), (None, text("a", 3)), (None, text("e")), (6, ""), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("part", F.lit("p"))
+    want = {(1, text("a")), (3, text("b")), (3, text("c")), (1, text("d", 5)), (None, text("e")), (6, ""), (7, None)}
+    for table in (docs, docs.union(docs)):
+        kept = similar.keep_one_of_similar(table)
+        assert kept.columns == docs.columns
+        assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(want)
+
+
 def test_repeated_strings_against_all_windows(spark, monkeypatch):
     rng = random.Random(5)
     some = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))

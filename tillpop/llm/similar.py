@@ -241,14 +241,10 @@ def _link_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, words_eac
     return parts
 
 
-def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) per row of ``docs``.
+def _placed(docs: DataFrame, words_each: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text_key, n_shingles, part) per row of ``docs``; rows that links join share ``part``.
 
-    Documents link when 100 * common n-grams >= ``percent`` * all n-grams of both;
-    ``component_id`` is the smallest id that links lead to, its own included.  Texts without
-    words have no n-grams and no links.  Repeated rows stay and share their component.  Sets
-    are told apart by 64-bit hashes.
+    So do all texts without words, though they have no links.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
                         F.col(text_col).alias("text"))
@@ -278,8 +274,20 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80,
         candidates = candidates.dropDuplicates(["key"])
     parts = _link_groups(groups, wanted.select("key", "traits"),
                          checkpointed(candidates.select("key", "text")), words_each, percent)
-    placed = (known.join(parts, known["key"] == parts["node"], "left")
-              .withColumn("part", F.coalesce("component", "key")))
+    return (known.join(parts, known["key"] == parts["node"], "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component", "key").alias("part")))
+
+
+def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, n_shingles, component_id) per row of ``docs``.
+
+    Documents link when 100 * common n-grams >= ``percent`` * all n-grams of both;
+    ``component_id`` is the smallest id that links lead to, its own included.  Texts without
+    words have no n-grams and no links.  Repeated rows stay and share their component.  Sets
+    are told apart by 64-bit hashes.
+    """
+    placed = _placed(docs, words_each, percent, id_col, text_col)
     least = (placed.where("n_shingles > 0").groupBy("part")
              .agg(F.min("doc_id").alias("component_id")))
     return (placed.join(least, "part", "left")
@@ -290,11 +298,27 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80,
 
 def keep_one_of_similar(docs: DataFrame, words_each: int = 5, percent: int = 80,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id.
+    """``docs`` with one row of each component, the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows with a null id stay as they are.
+    Rows without an id come last, and of different texts with one id the one with the smallest
+    hash comes first.  Texts without words have no component; of equal ones with one id a single
+    row stays.
     """
-    found = similar_documents(docs, words_each, percent, id_col, text_col)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id_")).distinct()
-    kept = docs.join(dropped, docs[id_col] == dropped["dropped_id_"], "left_anti")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    texts = (_placed(docs, words_each, percent, id_col, text_col)
+             .groupBy("part", "doc_id", "text_key", (F.col("n_shingles") > 0).alias("has_words"))
+             .agg(F.count("*").alias("rows")).withColumn("row", row))
+    first = (texts.where("has_words").groupBy(F.col("part").alias("first_of"))
+             .agg(F.min("row").alias("first")))
+    marked = checkpointed(
+        texts.join(first, F.col("has_words") & (F.col("part") == F.col("first_of")), "left")
+        .select(F.col("doc_id").alias("marked_id_"), F.col("text_key").alias("marked_key_"),
+                (F.col("has_words") & (F.col("row") != F.col("first"))).alias("dropped"), "rows")
+        .where("dropped or rows > 1"))
+    same = (docs[id_col].eqNullSafe(F.col("marked_id_"))
+            & (F.xxhash64(docs[text_col]) == F.col("marked_key_")))
+    kept = docs.join(_sent(marked), same, "left_anti")
+    repeated = marked.where("not dropped")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(_sent(repeated), same, "left_semi").dropDuplicates([id_col, text_col]))
     return kept
