@@ -10,12 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpop.llm.alignment import align_tokenizers
 from tillpop.llm.decontaminate import find_leaks
 from tillpop.llm.packing import pack_documents
 from tillpop.llm.quality import judge_documents
 from tillpop.llm.secrets import secret_digests
 from tillpop.llm.similar import similar_documents
 from tillpop.llm.substrings import removal_digests
+from tillpop.llm.token_counts import count_tokens
 from tillpop.llm.toxicity import learn_toxicity, score_toxicity
 from tillpop.llm.urls import judge_urls
 
@@ -29,6 +31,8 @@ HOST_RULES = (
 )
 #: From this score on a document counts as toxic in any language.
 TOXIC_SCORE = 0.7
+#: Documents with more tokens do not fit into a training sequence.
+TOKEN_LIMIT = 1024
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,6 +44,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def vocabulary_file(name: str) -> str:
+    """A file of the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may be crawled for training, by host rules and vocabulary."""
     return judge_urls(read_table(spark, tables_dir, "pages"), HOST_RULES)
@@ -87,3 +96,15 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return pack_documents(read_table(spark, tables_dir, "documents"), rank_file())
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one sequence."""
+    return (count_tokens(read_table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json"))
+            .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"),
+                            vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
