@@ -25,3 +25,15 @@ def test_changes_between_delivery_days(spark, scratch):
             (days[1], days[0], 1, "Q", 0, 2, -2), (days[1], days[0], 2, "P", 2, 1, 1),
             (days[2], days[1], 1, "P", 2, 2, 0)]
     assert popularity_changes(read_daily_pairs(spark, f"{scratch}/none")).count() == 0
+
+
+def test_days_are_those_of_utc(spark, scratch):
+    log = spark.createDataFrame([(_line("P", 1),)], "line STRING").selectExpr(
+        "timestamp_seconds(86400 * 19723 + 3600) AS arrived_at", "line")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        merge_daily_pairs(f"{scratch}/daily", log)
+        assert read_daily_pairs(spark, f"{scratch}/daily").first().delivery_day == dt.date(2024, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

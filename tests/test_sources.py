@@ -99,3 +99,17 @@ def test_log_folder_round_trip(spark, scratch):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     assert pruned.count() == 4
+
+
+def test_paths_with_patterns_select_files(spark):
+    from tillpop.sources import select_paths
+
+    names = ["feeds/2023-01-02/a.csv", "feeds/2023-07-02/a.csv", "feeds/2024-06-01/b.csv", "feeds/2024-06-01/x/b.csv",
+             "old/feeds/2023-01-02/a.csv"]
+    log = spark.createDataFrame([(name, name) for name in names * 2], "file_name STRING, value STRING")
+    chosen = lambda paths: sorted(row.value for row in select_paths(log, paths).collect())
+    assert chosen("feeds/2023-0[1-6]-*/,feeds/2024-0[1-6]-*/,feeds/2023-01-02/") == sorted(2 * [names[0], *names[2:4]])
+    assert chosen("feeds/*/b.csv") == 2 * [names[2]]
+    assert chosen("feeds/2023-0?-02/a.csv") == sorted(2 * names[:2])
+    with pytest.raises(FileNotFoundError, match="2025"):
+        select_paths(log, "feeds/,feeds/2025-*/")

@@ -4,6 +4,7 @@ from tillpop.functions.parsing import (
     FIELD_COUNT,
     field,
     line_fields,
+    quoted_line_fields,
     strict_int,
     strict_long,
 )
@@ -15,6 +16,6 @@ from tillpop.functions.report_lines import (
 )
 
 __all__ = [
-    "FIELD_COUNT", "field", "line_fields", "strict_int", "strict_long",
+    "FIELD_COUNT", "field", "line_fields", "quoted_line_fields", "strict_int", "strict_long",
     "header_line", "pair_count_line", "product_line", "row_count_line",
 ]

@@ -31,6 +31,18 @@ def line_fields(line: Column) -> Column:
     return F.split(F.rtrim(line, F.lit(",")), ",", FIELD_COUNT + 1)
 
 
+def quoted_line_fields(line: Column) -> Column:
+    """Split a line like :func:`line_fields`, but not at commas within double quotes.
+
+    Quotes are removed.  Cutting the line at them leaves every second piece outside; the commas
+    there become quotes, which no piece holds any more, and part the fields.
+    """
+    pieces = F.split(F.rtrim(line, F.lit(",")), '"')
+    outside = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit('"')))
+                          .otherwise(piece))
+    return F.split(F.array_join(outside, ""), '"', FIELD_COUNT + 1)
+
+
 def field(fields: Column, position: int) -> Column:
     """Field by 1-based position, NULL when the line is too short."""
     return F.get(fields, position - 1)

@@ -16,7 +16,7 @@ are typed, with a NULL customer, and are never purchases.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +46,16 @@ def country_matches(country_col: Column, country: str) -> Column:
 
 
 def classify_lines(lines: DataFrame, country: str = ALL_COUNTRIES,
-                   keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
-    """Parse every line and attach its rejection reason (NULL when accepted).
+                   keep: Sequence[str] = (), value_col: str = "value",
+                   split: Callable[[Column], Column] = line_fields) -> DataFrame:
+    """Parse every line, cut into fields by ``split``, and attach its rejection reason (NULL when accepted).
 
     Columns: ``keep``, value, the eight transaction columns, reason and
     is_purchase (a valid line with quantity above zero, the selected country
     and a valid customer).  Typed columns are NULL where a line is too short.
     """
     split = lines.select(*keep, F.col(value_col).alias("value"),
-                         line_fields(F.col(value_col)).alias("_fields"))
+                         split(F.col(value_col)).alias("_fields"))
     fields = F.col("_fields")
     parsed = F.struct(
         F.size(fields).alias("_n"),

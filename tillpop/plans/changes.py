@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillpop.functions.dates import utc_date
 from tillpop.operators.parse import classify_lines
 from tillpop.session import job_dir
 from tillpop.sources.logs import read_shop_log
@@ -19,9 +20,9 @@ DAILY_SCHEMA = "delivery_day DATE, product_id STRING, customer_id BIGINT"
 
 
 def merge_daily_pairs(store_base: str, deliveries: DataFrame) -> str:
-    """Add the purchases of ``deliveries`` (shop_log rows) under the day they arrived."""
+    """Add the purchases of ``deliveries`` (shop_log rows) under the day, in UTC, on which they arrived."""
     buys = (classify_lines(deliveries, keep=["arrived_at"], value_col="line").where("is_purchase")
-            .select(F.to_date("arrived_at").alias("delivery_day"), "product_id", "customer_id"))
+            .select(utc_date(F.col("arrived_at")).alias("delivery_day"), "product_id", "customer_id"))
     return write_parquet_version(buys.distinct(), store_base)
 
 

@@ -221,3 +221,19 @@ FROM (SELECT product_id, customer_id, COUNT(DISTINCT transaction_id) AS invoices
       GROUP BY product_id, customer_id)
 GROUP BY product_id
 """
+
+QUARANTINE_REPLAY_SQL = SHOP_LINES_CTE + """, pieces AS (
+    SELECT file_name, line_no, arrived_at, string_split(rtrim(value, ','), '"') AS p
+    FROM shop_reasons WHERE reason IN ('too_few_fields', 'bad_quantity')
+), again AS (
+    SELECT file_name, line_no, arrived_at, string_split(array_to_string(list_transform(p, lambda x, i:
+        CASE WHEN i % 2 = 1 THEN replace(x, ',', chr(1)) ELSE x END), ''), chr(1)) AS f
+    FROM pieces
+)
+SELECT file_name, line_no, arrived_at, f[1] AS transaction_id, f[2] AS product_id, f[3] AS description,
+       TRY_CAST(f[4] AS INTEGER) AS quantity, f[5] AS invoice_date, f[6] AS unit_price,
+       CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS customer_id,
+       f[8] AS country
+FROM again
+WHERE len(f) >= 8 AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+"""

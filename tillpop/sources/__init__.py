@@ -6,6 +6,7 @@ from tillpop.sources.logs import (
     read_log_folder,
     read_shop_log,
     scan_lines,
+    select_paths,
     shop_log_lines,
 )
 from tillpop.sources.invoices import read_invoice_lines
@@ -20,7 +21,7 @@ from tillpop.sources.runs import read_run_args
 
 __all__ = [
     "delivery_files_frame", "load_partitioned", "read_log_folder", "read_shop_log",
-    "scan_lines", "shop_log_lines", "read_invoice_lines", "read_run_args",
+    "scan_lines", "select_paths", "shop_log_lines", "read_invoice_lines", "read_run_args",
     "committed_versions", "latest_version", "new_version_path",
     "write_parquet_version", "write_text_version",
 ]

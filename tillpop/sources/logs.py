@@ -14,9 +14,11 @@ log costs one directory per delivery.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LOG_FOLDER_SCHEMA = "value STRING, delivery STRING"
@@ -72,6 +74,29 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("value", file_name.alias("file_name"), "delivery")
 
 
+def _starts_with(path: str) -> str:
+    """A regular expression for file names that begin with a match of ``path``."""
+    special = {"*": "[^/]*", "?": "[^/]"}
+    parts = re.split(r"(\*|\?|\[[^]]+])", path)
+    return "^" + "".join(special.get(part, part) if i % 2 else re.escape(part) for i, part in enumerate(parts))
+
+
+def select_paths(log: DataFrame, paths: str) -> DataFrame:
+    """The lines of the files that any of the comma-separated ``paths`` selects, each line once.
+
+    ``log`` has a ``file_name``.  A path selects the files whose name begins with it; ``*`` and ``?``
+    stand for characters other than ``/``, ``[1-6]`` for one of these.  A path that selects no
+    file is an error, raised before any line is read where the file names are folder names.
+    """
+    wanted = {path: F.col("file_name").rlike(_starts_with(path)) for path in paths.split(",")}
+    found = log.select("file_name").distinct().agg(
+        *(F.coalesce(F.bool_or(selects), F.lit(False)) for selects in wanted.values())).first()
+    missing = [path for path, any_file in zip(wanted, found) if not any_file]
+    if missing:
+        raise FileNotFoundError(f"no file matches {', '.join(map(repr, missing))}")
+    return log.where(reduce(Column.__or__, wanted.values()))
+
+
 def read_shop_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``shop_log`` table: file_name, line_no, arrived_at, line."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/shop_log.parquet")
