@@ -10,59 +10,48 @@ pieces of each length and gives every one its place from the plan.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpop.llm.vocabulary import VocabularyFile
 from tillpop.session import checkpointed
 
 CAPACITY = 2048
 #: The token that ends every document.
 END_TOKEN = 0
 
-_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
 #: (items, bins): so many sequences hold these (length, pieces) in this order.
 Bins = list[tuple[list[tuple[int, int]], int]]
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=merges, special_tokens={})
-
-
 def cut_points(n_tokens: int, capacity: int) -> list[int]:
     """Edges of a document's pieces: all hold ``capacity`` tokens but for the first."""
     first = n_tokens % capacity or capacity
     return [0, *range(first, n_tokens + 1, capacity)]
 
 
-def tokenize_pieces(docs: DataFrame, rank_file: str, capacity: int = CAPACITY,
+def tokenize_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every piece of every document.
 
-    ``rank_file`` lists a byte-level vocabulary (base64 token and rank per line).  A null text
-    is empty and has one piece, the end token.
+    ``vocabulary_file`` is a byte-level ``.json`` or a ``.model`` file; a special token whose string
+    stands in a text is one token.  A null text is empty and has one piece, the end token.
     """
-    with open(rank_file, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    vocabulary = VocabularyFile(docs.sparkSession, vocabulary_file)
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks.value)
+        encoder = vocabulary.load()
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_TOKEN], dtype="<u4")
+                ids = np.append(encoder.encode(text or ""), END_TOKEN).astype("<u4")
                 edges = cut_points(len(ids), capacity)
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                          for i, (a, b) in enumerate(zip(edges, edges[1:]))]
@@ -198,7 +187,7 @@ def number_pieces(pieces: DataFrame) -> DataFrame:
             .withColumn("number", F.col("number") + F.col("first")).drop("share", "first"))
 
 
-def pack_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY,
+def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Place every document in sequences of at most ``capacity`` tokens.
 
@@ -206,7 +195,7 @@ def pack_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY,
     documents longer than a sequence are cut.  Pieces fill their sequence without gaps from
     offset 0.  Repeated rows are packed as often as they occur; other columns are ignored.
     """
-    pieces = checkpointed(tokenize_pieces(docs, rank_file, capacity, id_col, text_col))
+    pieces = checkpointed(tokenize_pieces(docs, vocabulary_file, capacity, id_col, text_col))
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = _places(plan_sequences(counts, capacity))
 

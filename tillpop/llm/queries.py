@@ -39,11 +39,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def rank_file() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
 def vocabulary_file(name: str) -> str:
     """A file of the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -95,7 +90,7 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), rank_file())
+    return pack_documents(read_table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,15 +85,14 @@ def _most_different(band: int, percent: int) -> int:
     return 2 * (band_start(band + 1, percent) - 1) * (100 - percent) // (100 + percent)
 
 
-def parities(grams: np.ndarray, band: int, percent: int) -> np.ndarray:
-    """One bit for each of many shares of all n-grams: is their number odd in this set?
+def parities(grams: np.ndarray) -> list[int]:
+    """One bit for each of 256 shares of all n-grams: is their number odd in this set?
 
     An n-gram that stands in one of two sets only changes one bit, so sets differ in at
     least as many n-grams as in bits.
     """
-    bits = 64 * (_most_different(band, percent) // 8 + 1)
-    odd = np.bincount((_mix(grams + _C2) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    odd = np.bincount((_mix(grams + _C2) % np.uint64(256)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -133,18 +132,12 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found) >> np.uint64(SPARE_BITS)) << np.uint64(SPARE_BITS)
 
 
-_TRAITS = "struct<size:bigint,band:int,parities:array<bigint>,parities_next:array<bigint>>"
-
-
-def _traits(grams: np.ndarray, percent: int) -> dict:
-    """What tells most unlike sets apart without their n-grams."""
-    band = _band(len(grams), percent) if len(grams) else 0
-    return {"size": len(grams), "band": band, "parities": parities(grams, band, percent),
-            "parities_next": parities(grams, band + 1, percent)}
+#: What tells most unlike sets apart without their n-grams: their size and four words of parities.
+_TRAITS = "struct<size:int,p0:bigint,p1:bigint,p2:bigint,p3:bigint>"
 
 
 def _candidate_groups(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """(grp, key): sets that share a signature; groups with the same members occur once."""
+    """(grp, members, key): sets that share a signature; groups with the same members occur once."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = {}
@@ -160,9 +153,9 @@ def _candidate_groups(texts: DataFrame, words_each: int, percent: int) -> DataFr
                .select("key", F.explode("signatures").alias("signature"))
                .withColumn("others", F.min("key").over(same) != F.max("key").over(same))
                .where("others").select("signature", "key").distinct())
-    return (members.withColumn("grp", F.xxhash64(F.bit_xor(F.xxhash64("key")).over(same),
-                                                 F.count("*").over(same)))
-            .select("grp", "key").distinct())
+    return (members.withColumn("members", F.count("*").over(same))
+            .withColumn("grp", F.xxhash64(F.bit_xor(F.xxhash64("key")).over(same), "members"))
+            .select("grp", "members", "key").distinct())
 
 
 def _sent(rows: DataFrame) -> DataFrame:
@@ -196,11 +189,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int)
 
 def _may_link(one: str, other: str, percent: int) -> Column:
     """False only for pairs that cannot reach the similarity, by their sizes and parities."""
-    size, band = (lambda side: F.col(f"{side}.size")), (lambda side: F.col(f"{side}.band"))
-    bits = lambda side: F.when(band(side) >= F.greatest(band(one), band(other)),
-                               F.col(f"{side}.parities")).otherwise(F.col(f"{side}.parities_next"))
-    differ = F.aggregate(F.zip_with(bits(one), bits(other), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda total, n: total + n)
+    size = lambda side: F.col(f"{side}.size")
+    differ = sum(F.bit_count(F.col(f"{one}.{word}").bitwiseXOR(F.col(f"{other}.{word}")))
+                 for word in ("p0", "p1", "p2", "p3"))
     return ((100 * F.least(size(one), size(other)) >= percent * F.greatest(size(one), size(other)))
             & (differ * (100 + percent) <= (size(one) + size(other)) * (100 - percent)))
 
@@ -215,10 +206,10 @@ def _link_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, words_eac
     tried = links = spark.createDataFrame([], "a long, b long")
     parts = spark.createDataFrame([], "node long, component long")
     traits = lambda side: sets.select(F.col("key").alias(side), F.col("traits").alias(f"traits_{side}"))
-    largest = groups.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
-    pivots, group = 1, Window.partitionBy("grp")
-    while largest > 1:
-        placed = (groups.join(parts, groups["key"] == parts["node"], "left")
+    largest = groups.agg(F.max("members")).first()[0] or 0
+    tried_pivots, pivots, group = 0, 1, Window.partitionBy("grp")
+    while largest > tried_pivots + 1:  # smaller groups had all their members compared
+        placed = (groups.where(F.col("members") > tried_pivots + 1).join(parts, groups["key"] == parts["node"], "left")
                   .withColumn("part", F.coalesce("component", "key"))
                   .withColumn("apart", F.min("part").over(group) != F.max("part").over(group))
                   .where("apart").select("grp", "key", "part"))
@@ -235,9 +226,7 @@ def _link_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, words_eac
             links = checkpointed(links.unionByName(_verified(pairs, texts, words_each, percent)))
             tried = tried.unionByName(pairs)
             parts = connected_components(links)
-        if pivots >= largest:
-            break
-        pivots *= 16
+        tried_pivots, pivots = pivots, 16 * pivots
     return parts
 
 
@@ -255,7 +244,7 @@ def _placed(docs: DataFrame, words_each: int, percent: int, id_col: str, text_co
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"],
                                 "n_shingles": [len(s) for s in sets],
                                 "key": [_set_key(s) for s in sets],
-                                "traits": [_traits(s, percent) for s in sets]})
+                                "traits": [dict(zip(("size", "p0", "p1", "p2", "p3"), (len(s), *parities(s)))) for s in sets]})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     known = checkpointed(texts.mapInPandas(
