@@ -85,13 +85,13 @@ def _most_different(band: int, percent: int) -> int:
     return 2 * (band_start(band + 1, percent) - 1) * (100 - percent) // (100 + percent)
 
 
-def parities(grams: np.ndarray) -> list[int]:
-    """One bit for each of 256 shares of all n-grams: is their number odd in this set?
+def parities(grams: np.ndarray, bits: int) -> list[int]:
+    """One bit for each of so many shares of all n-grams: is their number odd in this set?
 
     An n-gram that stands in one of two sets only changes one bit, so sets differ in at
     least as many n-grams as in bits.
     """
-    odd = np.bincount((_mix(grams + _C2) % np.uint64(256)).astype(np.int64), minlength=256) & 1
+    odd = np.bincount((_mix(grams + _C2) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -132,8 +132,20 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found) >> np.uint64(SPARE_BITS)) << np.uint64(SPARE_BITS)
 
 
-#: What tells most unlike sets apart without their n-grams: their size and four words of parities.
+#: What tells most unlike sets apart without their n-grams: their size and a few words of parities.
 _TRAITS = "struct<size:int,p0:bigint,p1:bigint,p2:bigint,p3:bigint>"
+#: More parities, which large sets need, for sets up to this band and up to the next.
+_MARKS = "struct<band:int,own:array<bigint>,next:array<bigint>>"
+
+
+def _traits(grams: np.ndarray) -> dict:
+    return dict(zip(("size", "p0", "p1", "p2", "p3"), (len(grams), *parities(grams, 256))))
+
+
+def _marks(grams: np.ndarray, percent: int) -> dict:
+    band = _band(len(grams), percent) if len(grams) else 0
+    own, following = (parities(grams, 64 * (_most_different(b, percent) // 8 + 1)) for b in (band, band + 1))
+    return {"band": band, "own": own, "next": following}
 
 
 def _candidate_groups(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -187,20 +199,37 @@ def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int)
             .mapInPandas(verify, "a long, b long"))
 
 
+def _within(differ: Column, one: str, other: str, percent: int) -> Column:
+    """Whether sets that differ in so many n-grams can reach the similarity, by their sizes."""
+    sizes = [F.col(f"{side}.size") for side in (one, other)]
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & (differ * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)))
+
+
 def _may_link(one: str, other: str, percent: int) -> Column:
-    """False only for pairs that cannot reach the similarity, by their sizes and parities."""
-    size = lambda side: F.col(f"{side}.size")
+    """False only for pairs that cannot reach the similarity, by their traits."""
     differ = sum(F.bit_count(F.col(f"{one}.{word}").bitwiseXOR(F.col(f"{other}.{word}")))
                  for word in ("p0", "p1", "p2", "p3"))
-    return ((100 * F.least(size(one), size(other)) >= percent * F.greatest(size(one), size(other)))
-            & (differ * (100 + percent) <= (size(one) + size(other)) * (100 - percent)))
+    return _within(differ, one, other, percent)
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may link by all their parities."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("traits").alias(f"traits_{side}"),
+                                       F.col("marks").alias(f"marks_{side}")), side)
+    band = F.greatest("marks_a.band", "marks_b.band")
+    bits = lambda side: F.when(F.col(f"{side}.band") == band, F.col(f"{side}.own")).otherwise(F.col(f"{side}.next"))
+    differ = F.aggregate(F.zip_with(bits("marks_a"), bits("marks_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    return pairs.where(_within(differ, "traits_a", "traits_b", percent)).select("a", "b")
 
 
 def _link_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, words_each: int, percent: int
                  ) -> DataFrame:
     """(node, component) over the keys of all groups that have a link.
 
-    ``sets`` has (key, traits) and ``texts`` (key, text) of every key.
+    ``sets`` has (key, traits, marks) and ``texts`` (key, text) of every key.
     """
     spark = groups.sparkSession
     tried = links = spark.createDataFrame([], "a long, b long")
@@ -222,9 +251,10 @@ def _link_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, words_eac
             .where((F.col("part") != F.col("pivot_part")) & _may_link("traits_key", "traits_pivot", percent))
             .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b"))
             .distinct().join(tried, ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            links = checkpointed(links.unionByName(_verified(pairs, texts, words_each, percent)))
-            tried = tried.unionByName(pairs)
+        tried = tried.unionByName(pairs)
+        likely = checkpointed(_likely(pairs, sets, percent))
+        if not likely.isEmpty():
+            links = checkpointed(links.unionByName(_verified(likely, texts, words_each, percent)))
             parts = connected_components(links)
         tried_pivots, pivots = pivots, 16 * pivots
     return parts
@@ -244,16 +274,16 @@ def _placed(docs: DataFrame, words_each: int, percent: int, id_col: str, text_co
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"],
                                 "n_shingles": [len(s) for s in sets],
                                 "key": [_set_key(s) for s in sets],
-                                "traits": [dict(zip(("size", "p0", "p1", "p2", "p3"), (len(s), *parities(s)))) for s in sets]})
+                                "traits": [_traits(s) for s in sets], "marks": [_marks(s, percent) for s in sets]})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     known = checkpointed(texts.mapInPandas(
-        measure, f"doc_id {id_type}, text_key long, n_shingles long, key long, traits {_TRAITS}"))
+        measure, f"doc_id {id_type}, text_key long, n_shingles long, key long, traits {_TRAITS}, marks {_MARKS}"))
     groups = checkpointed(_candidate_groups(texts, words_each, percent))
     wanted = checkpointed(known.join(groups.select("key").distinct(), "key")
                           .groupBy("key", "doc_id", "text_key")
-                          .agg(F.first("traits").alias("traits"), F.count("*").alias("rows"))
-                          .groupBy("key").agg(F.min_by(F.struct("doc_id", "text_key", "traits", "rows"),
+                          .agg(F.first("traits").alias("traits"), F.first("marks").alias("marks"), F.count("*").alias("rows"))
+                          .groupBy("key").agg(F.min_by(F.struct("doc_id", "text_key", "traits", "marks", "rows"),
                                                        F.struct("doc_id", "text_key")).alias("one"))
                           .select("key", "one.*"))
     ones = _sent(wanted.select("key", F.col("doc_id").alias("one_id"), F.col("text_key").alias("one_text")))
@@ -261,7 +291,7 @@ def _placed(docs: DataFrame, words_each: int, percent: int, id_col: str, text_co
                             & (F.col("text_key") == F.col("one_text")))
     if not wanted.where("rows > 1").isEmpty():  # the whole row occurs again
         candidates = candidates.dropDuplicates(["key"])
-    parts = _link_groups(groups, wanted.select("key", "traits"),
+    parts = _link_groups(groups, wanted.select("key", "traits", "marks"),
                          checkpointed(candidates.select("key", "text")), words_each, percent)
     return (known.join(parts, known["key"] == parts["node"], "left")
             .select("doc_id", "text_key", "n_shingles", F.coalesce("component", "key").alias("part")))
