@@ -14,6 +14,7 @@ still in several components, so large groups of copies need about one comparison
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
@@ -21,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpop.llm.components import connected_components
@@ -175,6 +176,15 @@ def _sent(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished, checkpointed work removed from all disks now.
+
+    Spark removes them once its driver collects their owners as garbage, which may take half an hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose texts reach the similarity.
 
@@ -251,11 +261,14 @@ def _link_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, words_eac
             .where((F.col("part") != F.col("pivot_part")) & _may_link("traits_key", "traits_pivot", percent))
             .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b"))
             .distinct().join(tried, ["a", "b"], "left_anti"))
+        del placed, chosen
+        _free_shuffles(spark)
         tried = tried.unionByName(pairs)
         likely = checkpointed(_likely(pairs, sets, percent))
         if not likely.isEmpty():
             links = checkpointed(links.unionByName(_verified(likely, texts, words_each, percent)))
             parts = connected_components(links)
+            _free_shuffles(spark)
         tried_pivots, pivots = pivots, 16 * pivots
     return parts
 
@@ -280,6 +293,7 @@ def _placed(docs: DataFrame, words_each: int, percent: int, id_col: str, text_co
     known = checkpointed(texts.mapInPandas(
         measure, f"doc_id {id_type}, text_key long, n_shingles long, key long, traits {_TRAITS}, marks {_MARKS}"))
     groups = checkpointed(_candidate_groups(texts, words_each, percent))
+    _free_shuffles(docs.sparkSession)
     wanted = checkpointed(known.join(groups.select("key").distinct(), "key")
                           .groupBy("key", "doc_id", "text_key")
                           .agg(F.first("traits").alias("traits"), F.first("marks").alias("marks"), F.count("*").alias("rows"))
