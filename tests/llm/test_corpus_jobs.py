@@ -33,6 +33,33 @@ def test_revisits(spark):
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
 
 
+def test_revisits_one_by_one(spark):
+    rng = random.Random(8)
+    rows = {(rng.choice([None, "a", "b", f"r{i}"]), rng.choice(["http://x.org/p", "http://y.org/", None]),
+             rng.choice([None, *(T0 + dt.timedelta(hours=9 * n) for n in range(12))]), rng.choice([200, 304, 304, 500]),
+             rng.choice([None, "1", "2"]), i) for i in range(150)}
+    rows = sorted(rows, key=lambda row: row[-1])
+    records = spark.createDataFrame(
+        [(record_id, url, at, status, {"etag": tag} if tag else None, f"body {i}" if status == 200 else f"{i}")
+         for record_id, url, at, status, tag, i in [*rows, *rows[:40]]],  # some records arrive again
+        "record_id string, url string, captured_at timestamp, status int, headers map<string,string>, body string")
+    want = []
+    for record_id, url, at, status, tag, _ in rows:
+        if status == 304:
+            earlier = [r for r in rows if r[3] == 200 and url and at and r[1] == url and r[2] and r[2] < at]
+            latest = max((r[2] for r in earlier), default=None)
+            sources = [r for r in earlier if r[2] == latest]
+            largest = max((r[0] or "" for r in sources), default=None)
+            options = {("resolved", r[0], f"body {r[5]}") if None in (tag, r[4]) or tag == r[4] else ("changed", None, None)
+                       for r in sources if (r[0] or "") == largest}
+            want.append(((record_id or "", url or "", str(at)), options or {("no_response", None, None)}))
+    got = [((r.record_id or "", r.url or "", str(r.captured_at)), (r.outcome, r.source_id, r.body))
+           for r in revisits.resolve_revisits(records).collect()]
+    assert Counter(key for key, _ in got) == Counter(key for key, _ in want)
+    for key, answer in got:
+        assert any(answer in options for other, options in want if other == key)
+
+
 def test_sets_near_the_threshold_share_a_signature():
     rng = np.random.default_rng(0)
     for _ in range(600):

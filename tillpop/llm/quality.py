@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from tillpop.llm.components import connected_components
 from tillpop.session import checkpointed
 
-#: A line may stand in so many different documents of a host.
+#: A line may stand in so many different documents of a host, and in this share of them.
 MAX_DOCUMENTS = 20
+MAX_SHARE = 0.01
 #: Minimum hashes in a sketch, one byte each.
 SKETCH = 128
 #: Texts are near copies if at least this share of their sketches agrees.
 ALIKE = 0.75
 #: Sketches are compared if they agree in one of these runs of ``BAND`` bytes.
 BANDS, BAND = 16, 4
+#: Documents are split into so many parts where they meet the recurring lines.
+PARTS = 16
 #: A document keeps its place if at least this share of its words is left.
 MIN_LEFT = 0.5
 MIN_WORDS = 50
@@ -142,8 +145,12 @@ def near_copies(sketches: DataFrame) -> DataFrame:
                                 .select("a", "b", "sketch_a", "sketch_b").mapInPandas(compare, "a long, b long"))
 
 
-def recurring_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(host, line, documents): the lines above the limit; near copies are one document."""
+def recurring_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE
+                    ) -> DataFrame:
+    """(host, line, documents): the lines above both limits; near copies are one document.
+
+    The share keeps short sentences that occur by chance in the many documents of a large host.
+    """
     node = F.xxhash64("sketch").alias("node")
     held = (profiles.select("host", node, F.explode(F.array_distinct("lines")).alias("line"))
             .where("line != 0").distinct())
@@ -151,10 +158,19 @@ def recurring_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) ->
     held = checkpointed(held.join(often, ["host", "line"]))
     sketches = checkpointed(profiles.select(node, "sketch").join(held.select("node").distinct(), "node", "left_semi")
                             .dropDuplicates(["node"]))
-    return (held.join(near_copies(sketches).withColumnRenamed("node", "copy"), F.col("node") == F.col("copy"), "left")
-            .select("host", "line", F.coalesce("component", "node").alias("document")).distinct()
+    placed = checkpointed(
+        held.join(near_copies(sketches).withColumnRenamed("node", "copy"), F.col("node") == F.col("copy"), "left")
+        .select("host", "line", "node", F.coalesce("component", "node").alias("document")))
+    # Documents without any line above the limit are in no large group of copies: each counts.
+    count = lambda rows, name: rows.distinct().groupBy("host").agg(F.count("*").alias(name))
+    sizes = (count(profiles.select("host", node), "sketches")
+             .join(count(placed.select("host", "node"), "placed"), "host")
+             .join(count(placed.select("host", "document"), "different"), "host")
+             .select("host", (F.col("sketches") - F.col("placed") + F.col("different")).alias("size")))
+    return (placed.select("host", "line", "document").distinct()
             .groupBy("host", "line").agg(F.count("*").alias("documents"))
-            .where(F.col("documents") > max_documents))
+            .where(F.col("documents") > max_documents).join(sizes, "host")
+            .where(F.col("documents") > max_share * F.col("size")).drop("size"))
 
 
 def judge_documents(docs: DataFrame, **columns: str) -> DataFrame:
@@ -166,11 +182,14 @@ def judge_documents(docs: DataFrame, **columns: str) -> DataFrame:
     text has no words; a null host is a host of its own.
     """
     profiles = checkpointed(profile_documents(docs, **columns))
-    placed = profiles.select("doc_id", "text_key", "host", F.posexplode(
+    # A line that much of a host holds is joined in parts.
+    part = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(PARTS)).cast("int").alias("part")
+    recurring = recurring_lines(profiles).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    placed = profiles.select("doc_id", "text_key", "host", part, F.posexplode(
         F.arrays_zip("lines", "line_words")).alias("at", "each"))
-    cuts = (placed.select("doc_id", "text_key", "host", "at", F.col("each.lines").alias("line"),
+    cuts = (placed.select("doc_id", "text_key", "host", "part", "at", F.col("each.lines").alias("line"),
                           F.col("each.line_words").alias("words"))
-            .join(recurring_lines(profiles), ["host", "line"])
+            .join(recurring, ["host", "line", "part"])
             .select("doc_id", "text_key", "at", "words").distinct()
             .groupBy(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"))
             .agg(F.array_sort(F.collect_list("at")).alias("cut_lines"),

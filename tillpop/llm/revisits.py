@@ -59,56 +59,66 @@ def _latest_response(visits: DataFrame, slice_seconds: int) -> DataFrame:
     carried over to later slices, so a page that makes up much of the crawl is not
     sorted in one task.
     """
-    response = F.when(F.col("full"), F.struct("at", "record_id", "tag", "modified"))
+    response = F.when(F.col("full"), F.struct("at", "record_id", "key", "tag", "modified"))
     sliced = visits.withColumn("slice", F.floor(F.unix_micros("at") / (slice_seconds * 1_000_000)))
     earlier = (sliced.groupBy("page", "slice").agg(F.max(response).alias("latest"))
                .select("page", "slice", F.last("latest", ignorenulls=True).over(
                    Window.partitionBy("page").orderBy("slice").rowsBetween(
                        Window.unboundedPreceding, -1)).alias("before")))
-    so_far = Window.partitionBy("page", "slice").orderBy("at", "record_id")
-    return (sliced.withColumn("within", F.last(response, ignorenulls=True).over(so_far))
+    until_then = (Window.partitionBy("page", "slice").orderBy(F.unix_micros("at"))
+                  .rangeBetween(Window.unboundedPreceding, -1))
+    return (sliced.withColumn("within", F.max(response).over(until_then))
             .where(~F.col("full"))
             .join(earlier, ["page", "slice"], "left")
             .withColumn("source", F.coalesce("within", "before"))
             .drop("within", "before", "slice"))
 
 
+def _row_key() -> Column:
+    """Equal for rows that repeat a whole record, whatever columns of it are null."""
+    columns = ("record_id", "url", "captured_at", "status", "body")
+    # Hashing skips nulls, so where they stand is hashed as well.
+    return F.xxhash64(*columns, F.array_sort(F.map_entries("headers")), *(F.col(c).isNull() for c in columns))
+
+
 def resolve_revisits(records: DataFrame, slice_seconds: int = 86_400) -> DataFrame:
     """One row per revisit: what the archive would have served.
 
     ``records`` holds record_id, url, captured_at (timestamp), status (int), headers
     (map) and body; status 304 marks a revisit and 200 a full response, others are
-    ignored, as are further columns.  Rows that repeat a record_id count once.
+    ignored, as are further columns.  Rows that repeat a whole record count once; records
+    that only share an id, or have none, are told apart and all stay.
 
     Returns record_id, url, captured_at, outcome, source_id, headers and body.
     ``outcome`` is ``resolved``; ``changed`` when a validator of the revisit differs
     from the stored response's; or ``no_response`` when there is no earlier one or the
-    URL or time is null.  Only resolved revisits have a source, a body and merged headers;
+    URL or time is null.  A response of the same moment is not earlier; of several latest ones
+    that with the largest id counts.  Only resolved revisits have a source, a body and merged headers;
     the others keep their own headers.  A revisit without validators is resolved.
     """
     records = records.select("record_id", "url", "captured_at", "status",
-                             _lower_names(F.col("headers")).alias("headers"), "body")
+                             _lower_names(F.col("headers")).alias("headers"), "body").withColumn("key", _row_key())
     light = (records.where(F.col("status").isin(200, 304))
-             .select("record_id", canonical_url(F.col("url")).alias("page"),
+             .select("record_id", "key", canonical_url(F.col("url")).alias("page"),
                      F.col("captured_at").alias("at"), (F.col("status") == 200).alias("full"),
                      _tag(F.col("headers")).alias("tag"),
                      F.try_element_at("headers", F.lit("last-modified")).alias("modified"))
-             .where("page is not null and at is not null and record_id is not null"))
+             .where("page is not null and at is not null"))
     agrees = F.coalesce(F.col("tag") == F.col("source.tag"),
                         F.col("modified") == F.col("source.modified"), F.lit(True))
     links = (_latest_response(light, slice_seconds).where("source is not null")
-             .groupBy("record_id").agg(F.max(F.struct("source.record_id", agrees.alias("agrees")))
-                                       .alias("link"))
-             .select("record_id", F.col("link.record_id").alias("source_id"), "link.agrees"))
+             .select("key", F.col("source.record_id").alias("source_id"), F.col("source.key").alias("source_key"),
+                     agrees.alias("agrees"))
+             .dropDuplicates(["key"]))
     revisits = (records.where("status = 304").drop("body", "status")
-                .dropDuplicates(["record_id"]).join(links, "record_id", "left")
-                .withColumn("wanted", F.when(F.col("agrees"), F.col("source_id")))
-                .withColumn("part", F.pmod(F.xxhash64("record_id"), F.lit(PARTS))))
+                .dropDuplicates(["key"]).join(links, "key", "left")
+                .withColumn("wanted", F.when(F.col("agrees"), F.col("source_key")))
+                .withColumn("part", F.pmod("key", F.lit(PARTS))))
     # A response is copied only to the parts that ask for it, so a page with very many
     # revisits is joined by many tasks.
     wanted = revisits.where("wanted is not null").select("wanted", "part").distinct()
     stored = (records.where("status = 200")
-              .select(F.col("record_id").alias("wanted"), F.col("headers").alias("stored"), "body")
+              .select(F.col("key").alias("wanted"), F.col("headers").alias("stored"), "body")
               .dropDuplicates(["wanted"]).join(wanted, "wanted"))
     updates = F.map_filter("headers", lambda name, _: ~name.isin(*FIXED_HEADERS))
     merged = F.map_concat(F.map_filter("stored", lambda name, _: ~F.map_contains_key(
@@ -117,6 +127,6 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 86_400) -> DataFra
             .select("record_id", "url", "captured_at",
                     F.when(F.col("agrees"), "resolved").when(~F.col("agrees"), "changed")
                     .otherwise("no_response").alias("outcome"),
-                    F.col("wanted").alias("source_id"),
+                    F.when(F.col("agrees"), F.col("source_id")).alias("source_id"),
                     F.when(F.col("wanted").isNotNull(), merged).otherwise(F.col("headers"))
                     .alias("headers"), "body"))
