@@ -47,6 +47,12 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * _C3
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for a few hundred of them much faster than numpy's own."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def shingles(text: str | None, words_each: int) -> np.ndarray:
     """Hashes of the distinct word n-grams, sorted; a shorter text is one n-gram.
 
@@ -55,13 +61,12 @@ def shingles(text: str | None, words_each: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
     if len(words) < words_each:
         return np.array([xxhash.xxh64_intdigest(b" ".join(words))] if words else [], dtype=np.uint64)
-    codes, distinct = pd.factorize(np.array(words, dtype=object))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[codes]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     count = len(words) - words_each + 1
     runs = np.zeros(count, dtype=np.uint64)
     for i in range(words_each):
         runs = _mix(runs * _C1 + hashes[i:i + count])
-    return np.unique(runs)
+    return _distinct(runs)
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -96,10 +101,18 @@ def parities(grams: np.ndarray, bits: int) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+@lru_cache(maxsize=64)
+def _place_codes(partitions: int, kept: int, band: int) -> np.ndarray:
+    """What sets the signatures of different partitions, kept cells and bands apart."""
+    place = np.arange(partitions, dtype=np.uint64) * np.uint64(CELLS) + np.uint64(kept)
+    return _mix(place * _C1 + np.uint64(band))
+
+
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """PartEnum signatures; sets of at least ``percent`` similarity share one, equal sets aside."""
     found = []
     own = _band(len(grams), percent)
+    places, weights = _mix(grams ^ _C1) >> np.uint64(20), _mix(grams + _C3)
     for band in (own, own + 1):  # with sets of its own size and smaller; with larger ones
         most = _most_different(band, percent)
         if not most:
@@ -107,12 +120,9 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         partitions = most // 2 + 1
         spare = partitions // SPARSE
         partitions += spare
-        mixed = _mix(grams ^ _C1)
-        cell = (mixed >> np.uint64(20)) % np.uint64(partitions * CELLS)
-        order = np.argsort(cell)
-        cells, first = np.unique(cell[order], return_index=True)
+        cells = (places % np.uint64(partitions * CELLS)).astype(np.int64)
         sums = np.zeros(partitions * CELLS, dtype=np.uint64)
-        sums[cells] = np.add.reduceat(_mix(grams + _C3)[order], first)
+        np.add.at(sums, cells, weights)
         filled = np.zeros(partitions * CELLS, dtype=bool)
         filled[cells] = True
         sums, filled = sums.reshape(-1, CELLS), filled.reshape(-1, CELLS)
@@ -120,9 +130,8 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         for kept in combinations(range(CELLS), CELLS - 1):
             some = filled[:, kept].any(axis=1)
             sparse |= ~some
-            place = np.arange(partitions, dtype=np.uint64) * np.uint64(CELLS) + np.uint64(sum(kept))
             found.append(_mix(sums[:, kept].sum(axis=1, dtype=np.uint64)
-                              + _mix(place * _C1 + np.uint64(band)))[some])
+                              + _place_codes(partitions, sum(kept), band))[some])
         if sparse.sum() > spare:
             # Two such sets might agree on empty cells alone.  They also share one of their
             # smallest n-grams: this many must hold one of those that both have.
@@ -130,7 +139,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
             found.append(_mix(grams[:prefix] + np.uint64(band * int(_C2) % 2**64)))
     if not found:
         return np.zeros(0, np.uint64)
-    return np.unique(np.concatenate(found) >> np.uint64(SPARE_BITS)) << np.uint64(SPARE_BITS)
+    return _distinct(np.concatenate(found) >> np.uint64(SPARE_BITS)) << np.uint64(SPARE_BITS)
 
 
 #: What tells most unlike sets apart without their n-grams: their size and a few words of parities.
