@@ -73,6 +73,14 @@ def test_sets_near_the_threshold_share_a_signature():
             assert len(np.intersect1d(similar.signatures(one, percent), similar.signatures(other, percent)))
 
 
+def test_signatures_are_made_in_shares():
+    grams = np.unique(np.random.default_rng(5).integers(0, 2**63, 900).astype(np.uint64))
+    whole = similar.signatures(grams, 80)
+    shares = [similar.signatures(grams, 80, share) for share in range(similar.SHARES)]
+    assert np.array_equal(np.sort(np.concatenate(shares)), whole)
+    assert max(map(len, shares)) < 0.4 * len(whole)
+
+
 def test_similar_documents_against_all_pairs(spark):
     rng = random.Random(4)
     word = lambda: rng.choice("abcdefghijklmnopqrst") + rng.choice("abcdefghijklmnopqrst")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -31,6 +31,9 @@ from tillpop.session import checkpointed
 #: Cells of each partition; one of them may differ.  More cells tell sets apart better but cost
 #: more signatures.
 CELLS = 2
+#: Signatures are made and compared in so many shares, so that only one of them is on disk at a time:
+#: those of even and of odd bands, parted by the cells they keep.
+SHARES = 2 * CELLS
 #: Signatures end in so many zero bits, which shuffle files store for next to nothing.
 SPARE_BITS = 16
 #: Up to so many candidates or pairs (some 40 MB) are sent to the texts; beyond, texts are shuffled.
@@ -108,14 +111,18 @@ def _place_codes(partitions: int, kept: int, band: int) -> np.ndarray:
     return _mix(place * _C1 + np.uint64(band))
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """PartEnum signatures; sets of at least ``percent`` similarity share one, equal sets aside."""
+def signatures(grams: np.ndarray, percent: int, share: int | None = None) -> np.ndarray:
+    """PartEnum signatures; sets of at least ``percent`` similarity share one, equal sets aside.
+
+    With ``share`` only those of one of the ``SHARES``; equal signatures are of the same share.
+    """
     found = []
+    wanted = lambda band, place: share in (None, band % 2 * CELLS + place)
     own = _band(len(grams), percent)
     places, weights = _mix(grams ^ _C1) >> np.uint64(20), _mix(grams + _C3)
     for band in (own, own + 1):  # with sets of its own size and smaller; with larger ones
         most = _most_different(band, percent)
-        if not most:
+        if not most or not any(wanted(band, place) for place in range(CELLS)):
             continue
         partitions = most // 2 + 1
         spare = partitions // SPARSE
@@ -127,12 +134,13 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         filled[cells] = True
         sums, filled = sums.reshape(-1, CELLS), filled.reshape(-1, CELLS)
         sparse = np.zeros(partitions, dtype=bool)
-        for kept in combinations(range(CELLS), CELLS - 1):
+        for place, kept in enumerate(combinations(range(CELLS), CELLS - 1)):
             some = filled[:, kept].any(axis=1)
             sparse |= ~some
-            found.append(_mix(sums[:, kept].sum(axis=1, dtype=np.uint64)
-                              + _place_codes(partitions, sum(kept), band))[some])
-        if sparse.sum() > spare:
+            if wanted(band, place):
+                found.append(_mix(sums[:, kept].sum(axis=1, dtype=np.uint64)
+                                  + _place_codes(partitions, sum(kept), band))[some])
+        if sparse.sum() > spare and wanted(band, 0):
             # Two such sets might agree on empty cells alone.  They also share one of their
             # smallest n-grams: this many must hold one of those that both have.
             prefix = len(grams) - -(-len(grams) * percent // 100) + 1
@@ -159,14 +167,26 @@ def _marks(grams: np.ndarray, percent: int) -> dict:
 
 
 def _candidate_groups(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """(grp, members, key): sets that share a signature; groups with the same members occur once."""
+    """(grp, members, key): sets that share a signature; groups with the same members occur once.
+
+    Signatures take several times the room of the texts, so they are compared share by share.
+    """
+    shares = []
+    for share in range(SHARES):
+        shares.append(checkpointed(_groups_of_share(texts, words_each, percent, share)))
+        _free_shuffles(texts.sparkSession)
+    return reduce(DataFrame.unionByName, shares).distinct()
+
+
+def _groups_of_share(texts: DataFrame, words_each: int, percent: int, share: int) -> DataFrame:
+    """The candidate groups that the signatures of one share make."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = {}
             for text in batch["text"]:
                 grams = shingles(text, words_each)
                 if len(grams) and (key := _set_key(grams)) not in rows:
-                    rows[key] = signatures(grams, percent).astype(np.int64)
+                    rows[key] = signatures(grams, percent, share).astype(np.int64)
             yield pd.DataFrame({"key": pd.Series(list(rows), dtype="int64"),
                                 "signatures": pd.Series(list(rows.values()), dtype=object)})
 
@@ -287,6 +307,7 @@ def _placed(docs: DataFrame, words_each: int, percent: int, id_col: str, text_co
 
     So do all texts without words, though they have no links.
     """
+    _free_shuffles(docs.sparkSession)  # of whatever made ``docs``
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
                         F.col(text_col).alias("text"))
 
