@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillpop.functions.dates import DAY_SECONDS, utc_monday
 from tillpop.sources.outputs import committed_versions, new_version_path
-from tillpop.streaming.popularity import finish_query, start_query
+from tillpop.streaming.popularity import run_query
 
 #: A week takes purchases for so long after it began.
 OPEN_DAYS = 21
@@ -53,7 +53,7 @@ def run_weekly_popularity_stream(stream: DataFrame, checkpoint: str, out_base: s
          .write.parquet(path))
 
     writer = first_time.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return finish_query(start_query(writer, trigger_once, state_partitions), trigger_once)
+    return run_query(stream.sparkSession, writer, trigger_once, state_partitions)
 
 
 def run_late_purchase_stream(stream: DataFrame, checkpoint: str, path: str,
@@ -61,7 +61,7 @@ def run_late_purchase_stream(stream: DataFrame, checkpoint: str, path: str,
     """Append purchases that came too late for their week to a Parquet folder, each exactly once."""
     writer = (_purchases(stream, late=True).writeStream.format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint))
-    return finish_query(start_query(writer, trigger_once), trigger_once)
+    return run_query(stream.sparkSession, writer, trigger_once)
 
 
 def read_weekly_popularity(spark: SparkSession, out_base: str) -> DataFrame:
