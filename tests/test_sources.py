@@ -113,3 +113,25 @@ def test_paths_with_patterns_select_files(spark):
     assert chosen("feeds/2023-0?-02/a.csv") == sorted(2 * names[:2])
     with pytest.raises(FileNotFoundError, match="2025"):
         select_paths(log, "feeds/,feeds/2025-*/")
+
+
+def test_folders_are_listed_by_few_tasks(spark, scratch):
+    from tillpop.sources import read_log_folder
+
+    folders = 5 * spark.sparkContext.defaultParallelism + 40
+    for i in range(folders):
+        _write(f"{scratch}/delivery=d{i}@1_1/a.txt", f"x,{i}\n")
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    tracker, known = spark.sparkContext.statusTracker(), set()
+    try:
+        for read in (scan_lines, read_log_folder):
+            known = set(tracker.getJobIdsForGroup(None))
+            lines = read(spark, scratch)
+            jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup(None)) - known]
+            tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+            assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+            assert lines.count() == folders
+    finally:
+        spark.conf.set(key, before)
