@@ -4,6 +4,7 @@ from tillpop.streaming.popularity import (
     LANDING_SCHEMA,
     counts_from_tally,
     popularity_from_tally,
+    finish_query,
     fold_tally,
     publish_summary,
     read_summary,
@@ -26,7 +27,8 @@ from tillpop.streaming.trends import (
 )
 
 __all__ = [
-    "LANDING_SCHEMA", "counts_from_tally", "popularity_from_tally", "fold_tally", "publish_summary", "read_summary",
+    "LANDING_SCHEMA", "counts_from_tally", "popularity_from_tally", "finish_query", "fold_tally",
+    "publish_summary", "read_summary",
     "report_from_stream_tally", "top_from_tally", "read_landing_stream", "read_stream_popularity", "run_ingest_stream",
     "run_invoice_popularity_stream", "run_popularity_stream", "run_quarantine_stream", "run_tally_stream",
     "read_invoice_stream", "read_weekly_popularity", "run_late_purchase_stream", "run_weekly_popularity_stream",
