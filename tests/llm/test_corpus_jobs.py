@@ -170,3 +170,16 @@ def test_toxicity_on_unseen_documents(spark):
     unseen = [(scores[i] >= 0.5) == bool(toxic) for i, _, _, toxic in rows if i >= 600]
     assert sum(unseen) >= 0.97 * len(unseen)
     assert 0 <= scores[1000] == scores[1001] < 0.5
+
+
+def test_toxicity_learns_from_every_label(spark):
+    # Made-up texts: each of 40 words stands in few toxic ones, so that a share of the labels misses some.
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choice("abcdefgh") + rng.choice("klmnop") for _ in range(20))
+             + (f" nasty{i // 4 % 40}" if i % 4 == 0 else ""), "en", int(i % 4 == 0)) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    network = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"), 200)
+    unseen = spark.createDataFrame([(i, f"ak bl nasty{i} cm", "en") for i in range(40)] + [(40, "ak bl cm", "en")],
+                                   "doc_id long, text string, lang string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(unseen, network).collect()}
+    assert min(scores[i] for i in range(40)) > 0.5 > scores[40]
