@@ -13,8 +13,11 @@ from tillpop.streaming.popularity import (
     read_invoice_stream,
     read_landing_stream,
     read_stream_popularity,
+    read_stream_quarantine,
+    read_stream_table,
     run_ingest_stream,
     run_invoice_popularity_stream,
+    run_log_stream,
     run_popularity_stream,
     run_quarantine_stream,
     run_tally_stream,
@@ -32,5 +35,5 @@ __all__ = [
     "report_from_stream_tally", "top_from_tally", "read_landing_stream", "read_stream_popularity", "run_ingest_stream",
     "run_invoice_popularity_stream", "run_popularity_stream", "run_quarantine_stream", "run_tally_stream",
     "read_invoice_stream", "read_weekly_popularity", "run_late_purchase_stream", "run_weekly_popularity_stream",
-    "trending_products",
+    "trending_products", "read_stream_quarantine", "read_stream_table", "run_log_stream",
 ]
