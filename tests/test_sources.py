@@ -135,3 +135,19 @@ def test_folders_are_listed_by_few_tasks(spark, scratch):
             assert lines.count() == folders
     finally:
         spark.conf.set(key, before)
+
+
+def test_deliveries_are_prepared_with_one_shuffle(spark):
+    import datetime as dt
+
+    from tillpop.sources import delivery_files_frame
+
+    day = dt.datetime(2024, 1, 1)
+    rows = [("a.csv", i, day, f"a{i}") for i in (2, 1, 3)] * 2 + [("b.csv", 1, day, "b1"), ("b.csv", 2, day, "b2")]
+    shop = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING")
+    files = delivery_files_frame(shop)
+    assert files._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {}
+    for row in files.collect():
+        found.setdefault(row.delivery.replace("@2024-01-01T00:00:00.000000", ""), []).append(row.value)
+    assert found == {"a.csv_1": ["a1", "a2", "a3"], "a.csv_2": ["a1", "a2", "a3"], "b.csv_1": ["b1", "b2"]}
