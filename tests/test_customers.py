@@ -36,6 +36,14 @@ def test_one_long_invoice_is_spread(spark):
     assert bought_together(items).count() == 3000 * 2999 // 2
 
 
+def test_pairs_of_a_customer_are_not_shuffled(spark):
+    items = spark.createDataFrame([("i", p, 1, 1) for p in "abc"],
+                                  "transaction_id string, product_id string, quantity int, customer_id long")
+    plan = bought_together(items)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "product_a" in line]
+    assert moved and not any("customer_id" in line for line in moved)
+
+
 def test_overlap_of_audiences(spark):
     rng = random.Random(2)
     rows = sorted({(f"p{min(rng.randrange(12), rng.randrange(12))}", rng.randrange(30)) for _ in range(120)})

@@ -11,8 +11,9 @@ from tillpop.plans import shop
 from tillpop.plans.shop_sql import SHOP_LINES_CTE
 from tillpop.session import checkpointed
 
-#: Products of an invoice that one task pairs with as many others.
+#: Products of a customer that one task pairs with as many others.
 BLOCK = 256
+PAIRS_PER_TASK = 2_000_000
 BEST_SELLERS = 100
 
 BOUGHT_TOGETHER_SQL = SHOP_LINES_CTE + """, items AS (
@@ -43,26 +44,34 @@ LEFT JOIN both_bought ON product_a = a.product_id AND product_b = b.product_id
 def bought_together(transactions: DataFrame, block: int = BLOCK) -> DataFrame:
     """(product_a, product_b, customers) of products that a customer bought on one invoice.
 
-    ``product_a`` is the lower id; a customer counts once per pair, on however many invoices.  The
-    products of a long invoice are dealt into blocks and every two blocks are paired by
-    themselves, so its pairs are made by many tasks and none holds them all.
+    ``product_a`` is the lower id; a customer counts once per pair, on however many invoices.  A
+    customer's products are moved, not their far more numerous pairs: all invoices of a customer meet
+    in one task, which pairs the products and drops repeated pairs.  The products of a customer with
+    many pairs are dealt into blocks and every two blocks meet by themselves, so many tasks share them.
     """
     invoice = ["customer_id", "transaction_id"]
-    items = checkpointed(transactions.where((F.col("quantity") > 0) & F.col("customer_id").isNotNull())
+    items = checkpointed(transactions.where((F.col("quantity") > 0) & F.col("customer_id").isNotNull()
+                                            & F.col("transaction_id").isNotNull())
                          .select(*invoice, "product_id").distinct())
-    long_invoices = (items.groupBy(*invoice).agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
-                     .where("blocks > 1"))
-    dealt = (items.join(long_invoices, invoice, "left")
+    made = checkpointed(items.groupBy(*invoice).agg(F.pow(F.count("*"), F.lit(2)).alias("pairs"))
+                        .groupBy("customer_id").agg(F.sum("pairs").alias("pairs")))
+    tasks = max(int((made.agg(F.sum("pairs")).first()[0] or 0) / 2 / PAIRS_PER_TASK) + 1,
+                int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = made.select("customer_id", F.ceil(F.sqrt("pairs") / block).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = (items.join(blocks, "customer_id", "left")
              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks").cast("int")))
-    one = dealt.select(*invoice, F.col("product_id").alias("one"), F.col("block").alias("low"),
-                       F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
-    other = dealt.select(*invoice, F.col("product_id").alias("other"), F.col("block").alias("high"),
-                         F.explode(F.sequence(F.lit(0), "block")).alias("low"))
-    return (one.join(other, [*invoice, "low", "high"])
+             .withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks").cast("int"))
+             .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    meeting = ["customer_id", "low", "high"]
+    of_block = lambda which: F.collect_list(F.when(F.col("block") == F.col(which), F.col("product_id")))
+    together = (dealt.select(*invoice, "product_id", "block", F.least("block", "met").alias("low"),
+                             F.greatest("block", "met").alias("high"))
+                .repartition(tasks, *meeting)
+                .groupBy(*meeting, "transaction_id").agg(of_block("low").alias("ones"), of_block("high").alias("others")))
+    return (together.select(*meeting, F.explode("ones").alias("one"), "others")
+            .select(*meeting, "one", F.explode("others").alias("other"))
             .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
-            .select("customer_id", F.least("one", "other").alias("product_a"),
-                    F.greatest("one", "other").alias("product_b"))
+            .select(*meeting, F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b"))
             .distinct().groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers")))
 
 
